@@ -75,14 +75,11 @@ def _plain_text(c: Column, dtype: str) -> Column:
     return c.cast("string")
 
 
-def range_violations(df: DataFrame, spec: ExamSpec = EXAMS) -> DataFrame:
-    """Every value that curation turns into NULL, one row per (key, column).
-
-    ``rule`` is the first that applies: sentinel_zero, not_a_number, out_of_range,
-    bad_label or unknown_category. NULL is never a problem. Expects one row per key.
-    """
-    dtypes = dict(df.dtypes)
-    checks = []
+def violation_rules(df: DataFrame, spec: ExamSpec = EXAMS) -> dict[str, Column]:
+    """Per checked column, an expression giving the first rule the value breaks (NULL
+    when it breaks none): sentinel_zero, not_a_number, out_of_range, bad_label or
+    unknown_category. NULL is never a problem."""
+    out: dict[str, Column] = {}
     for name in df.columns:
         col = F.col(name)
         rules = []
@@ -106,9 +103,24 @@ def range_violations(df: DataFrame, spec: ExamSpec = EXAMS) -> DataFrame:
         rule = F.when(col.isNull(), F.lit(None).cast("string"))
         for cond, label in rules:
             rule = rule.when(cond, F.lit(label))
-        checks.append(F.struct(F.lit(name).alias("column_name"),
-                               _plain_text(col, dtypes[name]).alias("raw_value"),
-                               rule.alias("rule")))
+        out[name] = rule
+    return out
+
+
+def violation_count(df: DataFrame, spec: ExamSpec = EXAMS) -> Column:
+    """Number of values in the row that curation would turn into NULL."""
+    rules = violation_rules(df, spec)
+    return sum((F.when(r.isNotNull(), 1).otherwise(0) for r in rules.values()), F.lit(0))
+
+
+def range_violations(df: DataFrame, spec: ExamSpec = EXAMS) -> DataFrame:
+    """Every value that curation turns into NULL, one row per (key, column), with the
+    raw value as text and the first rule it breaks. Expects one row per key."""
+    dtypes = dict(df.dtypes)
+    checks = [F.struct(F.lit(name).alias("column_name"),
+                       _plain_text(F.col(name), dtypes[name]).alias("raw_value"),
+                       rule.alias("rule"))
+              for name, rule in violation_rules(df, spec).items()]
     flagged = df.select(F.col(spec.key), F.inline(F.array(*checks)))
     return flagged.where(F.col("rule").isNotNull()).select(
         spec.key, "column_name", "raw_value", "rule")
