@@ -11,6 +11,7 @@ of the filled measures. Only per-column state reaches the driver.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -96,6 +97,22 @@ class PreparationState:
         out.append(band(zcols["age"], AGE_Z_CUTS, AGE_BAND_LABELS).alias("age_group"))
         return df.select(*out)
 
+    def to_json(self) -> str:
+        """The state as JSON text, so a saved model can be applied with the state it was
+        trained with."""
+        return json.dumps({"rows": self.rows, "null_counts": self.null_counts,
+                           "dropped": self.dropped, "fills": self.fills, "codes": self.codes,
+                           "moments": {c: list(m) for c, m in self.moments.items()},
+                           "dtypes": self.dtypes})
+
+    @classmethod
+    def from_json(cls, text: str, spec: ExamSpec = EXAMS) -> "PreparationState":
+        d = json.loads(text)
+        return cls(rows=d["rows"], null_counts=d["null_counts"], dropped=d["dropped"],
+                   fills=d["fills"], codes=d["codes"],
+                   moments={c: tuple(m) for c, m in d["moments"].items()},
+                   dtypes=d["dtypes"], spec=spec)
+
     def fill_columns(self, df: DataFrame) -> dict:
         """Filled expressions for every kept candidate column, by name."""
         cols = {}
