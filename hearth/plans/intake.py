@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.session import job_dir
@@ -20,9 +21,11 @@ def ingest_intake_csv(spark: SparkSession, base: str) -> DataFrame:
     quarantine table with file, line number, text and reason. Returns the accepted
     table as written."""
     out = job_dir(spark, "ingest_intake_csv")
-    judged = _judged(spark, base)
+    # Persisted so the line split runs once and each output filters parsed rows.
+    judged = _judged(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
     write_table(rejected_lines(judged), f"{out}/quarantine")
     write_table(accepted_records(judged), f"{out}/accepted")
+    judged.unpersist()
     return spark.read.parquet(f"{out}/accepted")
 
 

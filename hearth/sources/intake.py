@@ -126,17 +126,19 @@ def infer_types(judged: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> D
     """The narrowest type holding every non-missing value of each column, over lines
     that are neither blank nor headers and have the header's field count (lines that
     fail a value check included): int, bigint, double, boolean, else string."""
-    rows = judged.where(F.col("outcome").isin("accepted", "bad_value"))
+    # Conditional aggregates rather than a filter: a filter on the outcome would be pushed
+    # below the projections and re-run the line split once per referenced field.
+    candidate = F.col("outcome").isin("accepted", "bad_value")
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(f"raw_{c}")
-        present = ~_is_missing(v)
+        present = candidate & ~_is_missing(v)
         aggs += [F.count_if(present).alias(f"n{i}"),
                  F.bool_and(~present | (v.rlike(INTEGER_TEXT) & v.try_cast("int").isNotNull())).alias(f"i{i}"),
                  F.bool_and(~present | (v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull())).alias(f"l{i}"),
                  F.bool_and(~present | v.rlike(DECIMAL_TEXT)).alias(f"d{i}"),
                  F.bool_and(~present | F.lower(v).isin("true", "false")).alias(f"b{i}")]
-    wide = rows.agg(*aggs)
+    wide = judged.agg(*aggs)
     entries = []
     for i, c in enumerate(columns):
         n = F.coalesce(F.col(f"n{i}"), F.lit(0).cast("long"))
