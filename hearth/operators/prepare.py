@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hearth.functions.bands import band
-from hearth.operators.profile import medians_from_histogram, value_counts
+from hearth.operators.profile import lower_median_values, value_counts
 from hearth.spec import AGE_BAND_LABELS, AGE_Z_CUTS, EXAMS, ExamSpec
 
 
@@ -183,9 +183,8 @@ def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
                                    & F.col("value").isNotNull())
                         .select("column_name", F.col("value").cast("double").alias("value"),
                                 "count"))
-            for r in medians_from_histogram(num_hist, kept_numeric).collect():
-                fills[r["column_name"]] = _python_value(
-                    None if r["median"] is None else repr(r["median"]), dtypes[r["column_name"]])
+            for c, (_, median) in lower_median_values(num_hist, kept_numeric).items():
+                fills[c] = _python_value(None if median is None else repr(median), dtypes[c])
         kept_text = [c for c in kept if c not in numeric]
         codes: dict = {}
         if kept_text:

@@ -15,11 +15,36 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair (col_a, col_b), diagonal included.
 
     Each pair uses the rows where both values are present; r is NULL when either side
-    has zero variance there or fewer than two rows. All pairs come from one aggregation
-    over the upper triangle (co-moments via ``regr_sxy``/``regr_sxx``/``regr_syy``), and
-    the lower triangle is mirrored.
+    has zero variance there or fewer than two rows. One cheap pass counts values per
+    column. When no column has a NULL, the matrix comes from MLlib's correlation (one
+    tree-aggregated pass over feature vectors); otherwise every pair is aggregated over
+    its own complete rows.
     """
     cols = list(cols)
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"),
+                    *[F.count(F.col(c)).alias(f"_c{i}") for i, c in enumerate(cols)]).collect()[0]
+    rows = counts["_rows"]
+    if rows >= 2 and all(counts[f"_c{i}"] == rows for i in range(len(cols))):
+        return _complete_correlation(df, cols)
+    return _pairwise_correlation(df, cols)
+
+
+def _complete_correlation(df: DataFrame, cols: list) -> DataFrame:
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+    vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(
+        df.select(*[F.col(c).cast("double").alias(c) for c in cols])).select("_v")
+    matrix = Correlation.corr(vectors, "_v", "pearson").head()[0].toArray()
+    out = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            v = float(matrix[i][j])
+            r = None if math.isnan(v) else (1.0 if i == j else max(-1.0, min(1.0, v)))
+            out.append((a, b, r))
+    return df.sparkSession.createDataFrame(out, "col_a string, col_b string, r double")
+
+
+def _pairwise_correlation(df: DataFrame, cols: list) -> DataFrame:
     aggs, pairs = [], []
     for i, a in enumerate(cols):
         for j in range(i, len(cols)):

@@ -212,3 +212,18 @@ def test_null_counts_separate_placeholders(spark):
     assert (rows["a"]["nulls"], rows["a"]["placeholders"]) == (1, 1)
     assert (rows["b"]["nulls"], rows["b"]["placeholders"], rows["b"]["missing"]) == (1, 1, 2)
     assert not math.isnan(0.0)
+
+
+def test_complete_and_pairwise_correlation_agree(spark):
+    from hearth.operators.stats import _complete_correlation, _pairwise_correlation
+    rows = [(float(i), float((i * 7) % 11), float((i * i) % 13), 2.0) for i in range(50)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, k double")
+    cols = ["a", "b", "c", "k"]
+    fast = {(r[0], r[1]): r[2] for r in _complete_correlation(df, cols).collect()}
+    slow = {(r[0], r[1]): r[2] for r in _pairwise_correlation(df, cols).collect()}
+    assert fast.keys() == slow.keys()
+    for key, value in slow.items():
+        if value is None:
+            assert fast[key] is None, key
+        else:
+            assert fast[key] == pytest.approx(value, abs=1e-12), key
