@@ -22,14 +22,17 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     cols = list(cols)
     counts = df.agg(F.count(F.lit(1)).alias("_rows"),
-                    *[F.count(F.col(c)).alias(f"_c{i}") for i, c in enumerate(cols)]).collect()[0]
+                    *[F.count(F.col(c)).alias(f"_c{i}") for i, c in enumerate(cols)],
+                    *[F.var_samp(F.col(c).cast("double")).alias(f"_v{i}")
+                      for i, c in enumerate(cols)]).collect()[0]
     rows = counts["_rows"]
     if rows >= 2 and all(counts[f"_c{i}"] == rows for i in range(len(cols))):
-        return _complete_correlation(df, cols)
+        constant = {c for i, c in enumerate(cols) if not counts[f"_v{i}"]}
+        return _complete_correlation(df, cols, constant)
     return _pairwise_correlation(df, cols)
 
 
-def _complete_correlation(df: DataFrame, cols: list) -> DataFrame:
+def _complete_correlation(df: DataFrame, cols: list, constant: set | None = None) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
     vectors = VectorAssembler(inputCols=cols, outputCol="_v").transform(
@@ -39,7 +42,10 @@ def _complete_correlation(df: DataFrame, cols: list) -> DataFrame:
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             v = float(matrix[i][j])
-            r = None if math.isnan(v) else (1.0 if i == j else max(-1.0, min(1.0, v)))
+            if math.isnan(v) or a in (constant or ()) or b in (constant or ()):
+                r = None
+            else:
+                r = 1.0 if i == j else max(-1.0, min(1.0, v))
             out.append((a, b, r))
     return df.sparkSession.createDataFrame(out, "col_a string, col_b string, r double")
 

@@ -219,9 +219,11 @@ def test_complete_and_pairwise_correlation_agree(spark):
     rows = [(float(i), float((i * 7) % 11), float((i * i) % 13), 2.0) for i in range(50)]
     df = spark.createDataFrame(rows, "a double, b double, c double, k double")
     cols = ["a", "b", "c", "k"]
-    fast = {(r[0], r[1]): r[2] for r in _complete_correlation(df, cols).collect()}
+    fast = {(r[0], r[1]): r[2] for r in _complete_correlation(df, cols, {"k"}).collect()}
     slow = {(r[0], r[1]): r[2] for r in _pairwise_correlation(df, cols).collect()}
     assert fast.keys() == slow.keys()
+    public = {(r[0], r[1]): r[2] for r in correlation_matrix(df, cols).collect()}
+    assert public == fast
     for key, value in slow.items():
         if value is None:
             assert fast[key] is None, key
