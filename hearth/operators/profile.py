@@ -102,7 +102,10 @@ def lower_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     value histogram with running counts computed in parallel, never by sorting all rows
     in one task.
     """
-    return medians_from_histogram(numeric_histogram(df, cols), cols)
+    hist = numeric_histogram(df, cols)
+    values = lower_median_values(hist, cols)
+    rows = [(c, int(values.get(c, (0, None))[0] or 0), values.get(c, (0, None))[1]) for c in cols]
+    return df.sparkSession.createDataFrame(rows, "column_name string, non_null long, median double")
 
 
 def collect_small(df: DataFrame, max_rows: int) -> list | None:

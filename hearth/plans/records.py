@@ -44,18 +44,27 @@ def curate_exam_records(spark: SparkSession, base: str) -> DataFrame:
     curated table as written.
     """
     out = job_dir(spark, "curate_exam_records")
-    unique = dedupe_by_key(exams(spark, base), "exam_id")
-    write_table(range_violations(unique, EXAMS), f"{out}/quarantine")
+    write_table(_violations(spark, base), f"{out}/quarantine")
     write_table(curated(spark, base), f"{out}/curated")
     return spark.read.parquet(f"{out}/curated")
 
 
+def _violations(spark: SparkSession, base: str) -> DataFrame:
+    """Range and list violations, one row per (exam, column).
+
+    Copies of an exam are identical, so violations are found on every delivered row and
+    only the flagged values are deduplicated: the shuffle carries a few short rows
+    instead of every full exam record.
+    """
+    flagged = range_violations(exams(spark, base).drop("remarks"), EXAMS)
+    return dedupe_by_key(flagged, ["exam_id", "column_name"])
+
+
 def exam_range_validation(spark: SparkSession, base: str) -> DataFrame:
     """Every sentinel, NaN, out-of-range, bad-label or unknown-category value, one row
     per exam and column, written to a quarantine table and returned from it."""
     out = job_dir(spark, "exam_range_validation")
-    unique = dedupe_by_key(exams(spark, base), "exam_id")
-    write_table(range_violations(unique, EXAMS), f"{out}/quarantine")
+    write_table(_violations(spark, base), f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 
