@@ -6,14 +6,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from hearth.session import job_dir
-from hearth.sources.intake import (accepted_records, infer_types, judge_lines, outcome_counts,
+from hearth.sources.intake import (accepted_records, infer_types, classify_lines, outcome_counts,
                                    rejected_lines)
 from hearth.sources.sinks import write_table
 from hearth.sources.tables import read_table
 
 
-def _judged(spark: SparkSession, base: str) -> DataFrame:
-    return judge_lines(read_table(spark, base, "intake_lines"))
+def _classified(spark: SparkSession, base: str) -> DataFrame:
+    return classify_lines(read_table(spark, base, "intake_lines"))
 
 
 def ingest_intake_csv(spark: SparkSession, base: str) -> DataFrame:
@@ -22,18 +22,18 @@ def ingest_intake_csv(spark: SparkSession, base: str) -> DataFrame:
     table as written."""
     out = job_dir(spark, "ingest_intake_csv")
     # Persisted so the line split runs once and each output filters parsed rows.
-    judged = _judged(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
-    write_table(rejected_lines(judged), f"{out}/quarantine")
-    write_table(accepted_records(judged), f"{out}/accepted")
-    judged.unpersist()
+    classified = _classified(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    write_table(rejected_lines(classified), f"{out}/quarantine")
+    write_table(accepted_records(classified), f"{out}/accepted")
+    classified.unpersist()
     return spark.read.parquet(f"{out}/accepted")
 
 
 def infer_intake_schema(spark: SparkSession, base: str) -> DataFrame:
     """The type a headed CSV read with inference would give each export column."""
-    return infer_types(_judged(spark, base))
+    return infer_types(_classified(spark, base))
 
 
 def intake_reject_summary(spark: SparkSession, base: str) -> DataFrame:
     """Lines per export file and parse outcome."""
-    return outcome_counts(_judged(spark, base))
+    return outcome_counts(_classified(spark, base))

@@ -67,7 +67,7 @@ def typed(v: Column, dtype: str) -> Column:
     return present.cast(dtype)
 
 
-def judge_lines(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS,
+def classify_lines(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS,
                 types: Mapping[str, str] = EXPORT_TYPES) -> DataFrame:
     """Every line with its ``outcome`` and its raw field text per export column.
 
@@ -103,26 +103,26 @@ def judge_lines(lines: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS,
     return body.withColumn("outcome", outcome).drop("_fields")
 
 
-def accepted_records(judged: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS,
+def accepted_records(classified: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS,
                      types: Mapping[str, str] = EXPORT_TYPES) -> DataFrame:
     """Typed rows of accepted lines, keyed by (file_name, line_no)."""
-    ok = judged.where(F.col("outcome") == "accepted")
+    ok = classified.where(F.col("outcome") == "accepted")
     return ok.select("file_name", "line_no",
                      *[typed(F.col(f"raw_{c}"), types.get(c, "string")).alias(c) for c in columns])
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(classified: DataFrame) -> DataFrame:
     """Lines that were rejected, with their text and reason."""
-    return (judged.where(F.col("outcome").isin("bad_field_count", "bad_value"))
+    return (classified.where(F.col("outcome").isin("bad_field_count", "bad_value"))
             .select("file_name", "line_no", "line", F.col("outcome").alias("reason")))
 
 
-def outcome_counts(judged: DataFrame) -> DataFrame:
+def outcome_counts(classified: DataFrame) -> DataFrame:
     """Lines per file and outcome."""
-    return judged.groupBy("file_name", "outcome").agg(F.count(F.lit(1)).alias("lines"))
+    return classified.groupBy("file_name", "outcome").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def infer_types(judged: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+def infer_types(classified: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
     """The narrowest type holding every non-missing value of each column, over lines
     that are neither blank nor headers and have the header's field count (lines that
     fail a value check included): int, bigint, double, boolean, else string."""
@@ -138,7 +138,7 @@ def infer_types(judged: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> D
                  F.bool_and(~present | (v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull())).alias(f"l{i}"),
                  F.bool_and(~present | v.rlike(DECIMAL_TEXT)).alias(f"d{i}"),
                  F.bool_and(~present | F.lower(v).isin("true", "false")).alias(f"b{i}")]
-    wide = judged.agg(*aggs)
+    wide = classified.agg(*aggs)
     entries = []
     for i, c in enumerate(columns):
         n = F.coalesce(F.col(f"n{i}"), F.lit(0).cast("long"))

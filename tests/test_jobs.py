@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hearth.operators.amendments import apply_amendments
 from hearth.operators.curation import curate_exams
 from hearth.plans import intake, modeling, quality, records
-from hearth.sources.intake import accepted_records, judge_lines
+from hearth.sources.intake import accepted_records, classify_lines
 from hearth.streaming.ingest import read_curated_table, start_incremental_curation
 from hearth.streaming.monthly_rates import late_exams, monthly_rates, start_monthly_rates
 from hearth.streaming.sources import exam_stream
@@ -139,13 +139,13 @@ def test_intake_parses_headers_quotes_and_rejects(spark):
     ]
     df = spark.createDataFrame([(i, *l) for i, l in enumerate(lines)],
                                "line_id long, file_name string, line_no int, line string")
-    judged = judge_lines(df)
-    outcomes = {(r["file_name"], r["line_no"]): r["outcome"] for r in judged.collect()}
+    classified = classify_lines(df)
+    outcomes = {(r["file_name"], r["line_no"]): r["outcome"] for r in classified.collect()}
     assert outcomes == {("f1", 1): "header", ("f1", 2): "accepted", ("f1", 3): "blank",
                         ("f1", 4): "repeated_header", ("f1", 5): "bad_value",
                         ("f1", 6): "bad_field_count", ("f2", 1): "header",
                         ("f2", 2): "accepted"}
-    acc = {r["id"]: r for r in accepted_records(judged).collect()}
+    acc = {r["id"]: r for r in accepted_records(classified).collect()}
     assert acc[7]["dataset"] == "AB01, annex" and acc[7]["exang"] is None and acc[7]["chol"] == 0
     assert acc[7]["num"] == 2 and acc[7]["fbs"] is True
     assert (acc[11]["num"], acc[11]["age"], acc[11]["oldpeak"], acc[11]["exang"]) == (0, 44, -0.5, True)
