@@ -20,38 +20,38 @@ from pyspark.sql import functions as F
 
 from hearth.sources.tables import read_table
 
-SAMPLES = 24
+SAMPLES = 16
 #: Samples that are drawn together.
-TOGETHER = 4
+TOGETHER = 2
 #: Documents that are handled together; neighbours in id order share a group.
 GROUP_ROWS = 1000
 #: The value of a text without words.
 _NO_WORD = (1 << 63) - 1
 
 
-def _uniform(bits: Column, shift: int) -> Column:
-    """A number between 0 and 1 from 31 bits of a hash."""
-    part = F.shiftright(bits, shift) if shift else bits
-    return (part.bitwiseAND(0x7FFFFFFF) + 0.5) / float(1 << 31)
+def _uniform(bits: Column, part: int) -> Column:
+    """A number between 0 and 1 from 21 of the 64 bits of a hash; part is 0, 1 or 2."""
+    own = F.shiftright(bits, 21 * part) if part else bits
+    return (own.bitwiseAND(0x1FFFFF) + 0.5) / float(1 << 21)
 
 
 def _samples(weights: Sequence[str], number: Column) -> list[Column]:
     """The word's value in one sample for each weight; the smallest of a text is its sample.
 
-    The upper half orders values, the lower half names the word and its level.
+    ``weights`` names columns with logarithms, NULL for words that a text doesn't have. The
+    upper half of a value orders it, the lower half names the word and its level.
     """
     one, two = F.xxhash64("word", number), F.xxhash64("word", number, F.lit(1))
-    r = -F.log(_uniform(one, 0) * _uniform(one, 32))
-    log_c = F.log(-F.log(_uniform(two, 0) * _uniform(two, 32)))
-    beta = _uniform(F.xxhash64("word", number, F.lit(2)), 0)
+    r = -F.log(_uniform(one, 0) * _uniform(one, 1))
+    log_c = F.log(-F.log(_uniform(two, 0) * _uniform(two, 1)))
+    beta = _uniform(one, 2)
     out = []
     for weight in weights:
-        level = F.floor(F.log(F.col(weight)) / r + beta)
-        # Values beyond 500 either way don't occur with draws of 31 bits.
-        value = F.greatest(F.lit(-500.0), F.least(F.lit(500.0), log_c - r * (level - beta + 1)))
+        level = F.floor(F.col(weight) / r + beta)
+        # With draws of 21 bits and weights below 2 ** 63, values lie between -90 and 10.
+        order = F.floor((log_c - r * (level - beta + 1) + 100) * 10_000_000)
         name = F.hash("word", level).cast("bigint").bitwiseAND(0xFFFFFFFF)
-        out.append(F.when(F.col(weight) > 0, F.shiftleft(F.floor((value + 500) * 2_000_000), 32)
-                          .bitwiseOR(name)))
+        out.append(F.shiftleft(order, 32).bitwiseOR(name))
     return out
 
 
@@ -66,8 +66,8 @@ def fingerprints(rows: DataFrame, keys: Sequence[str], texts: Sequence[str],
     """
     if samples % TOGETHER:
         raise ValueError(f"samples must be a multiple of {TOGETHER}")
-    split = rows.select(*keys, *[F.split(F.lower(F.coalesce(F.col(c), F.lit(""))), r"\s+").alias(f"words_{k}")
-                                 for k, c in enumerate(texts)])
+    blank = lambda c: F.translate(F.lower(F.coalesce(F.col(c), F.lit(""))), "\t\n\x0b\f\r", " " * 5)
+    split = rows.select(*keys, *[F.split(blank(c), " ").alias(f"words_{k}") for k, c in enumerate(texts)])
     ends = [sum((F.size(f"words_{j}") for j in range(k)), F.size(f"words_{k}")) for k in range(len(texts))]
     words = split.select(*keys, *[e.alias(f"end_{k}") for k, e in enumerate(ends)], F.posexplode(
         F.concat(*[F.col(f"words_{k}") for k in range(len(texts))])).alias("place", "word"))
@@ -75,7 +75,7 @@ def fingerprints(rows: DataFrame, keys: Sequence[str], texts: Sequence[str],
     within = lambda k: (F.col("place") < F.col(f"end_{k}")) & (F.col("place") >= F.col(f"end_{k - 1}") if k else F.lit(True))
     counted = (words.select(*keys, F.xxhash64("word").alias("word"), *[
         (within(k) & (F.col("word") != "")).cast("int").alias(w) for k, w in enumerate(weights)])
-        .groupBy(*keys, "word").agg(*[F.sum(w).alias(w) for w in weights]))
+        .groupBy(*keys, "word").agg(*[F.log(F.nullif(F.sum(w), F.lit(0))).alias(w) for w in weights]))
     # A few samples at a time keep the compiled code small enough to run fast.
     dealt = counted.select("*", F.explode(F.sequence(F.lit(0), F.lit(samples // TOGETHER - 1))).alias("part"))
     least = dealt.groupBy(*keys, "part").agg(*[
