@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from hearth.functions.numeric import exact_percent, round2
 
-LOOKUP_ROW_LIMIT = 10_000
-
 
 def group_rate(df: DataFrame, keys: Sequence, positive: Column,
                names: tuple = ("total", "cases", "percent"),
@@ -38,28 +36,13 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def small_lookup(df: DataFrame, key: Column, value: Column,
-                 max_rows: int = LOOKUP_ROW_LIMIT) -> dict | None:
-    """Collect a reference table as a dict when it has at most ``max_rows`` rows;
-    None when it is larger (callers then join instead)."""
-    limited = df.select(key.alias("k"), value.alias("v")).limit(max_rows + 1).collect()
-    if len(limited) > max_rows:
-        return None
-    return {r["k"]: r["v"] for r in limited}
-
-
 def attach_labels(df: DataFrame, value: Column, labels: DataFrame, out: str,
                   label_key: str = "code", label_value: str = "label") -> DataFrame:
     """Add ``out``: the label whose key equals ``value`` (NULL when none).
 
-    A reference table of bounded size becomes a literal map evaluated inside the
-    projection; a larger one is joined (Spark then picks broadcast or shuffle by size).
+    Of several labels for one key the lowest counts, so rows are never doubled. Spark
+    broadcasts the labels when their size allows it.
     """
-    found = small_lookup(labels, F.col(label_key), F.col(label_value))
-    if found is not None:
-        lookup = F.create_map(*[x for k, v in found.items() if k is not None
-                                for x in (F.lit(k), F.lit(v))])
-        expr = F.element_at(lookup, value) if found else F.lit(None).cast("string")
-        return df.withColumn(out, expr)
-    side = labels.select(F.col(label_key).alias("_lk"), F.col(label_value).alias(out))
-    return df.withColumn("_lk", value).join(side, "_lk", "left").drop("_lk")
+    side = labels.groupBy(F.col(label_key).alias("_label_key")).agg(
+        F.min(label_value).alias(out))
+    return df.withColumn("_label_key", value).join(side, "_label_key", "left").drop("_label_key")

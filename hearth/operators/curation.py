@@ -18,9 +18,9 @@ from hearth.spec import EXAMS, ExamSpec
 def dedupe_by_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """One row per key. Meant for feeds whose repeated keys are exact copies.
 
-    Planned as a hash aggregate on the key with map-side partial aggregation, so copies
-    that land in the same input split collapse before the shuffle; columns not used
-    downstream are pruned before it.
+    Copies that land in the same input split collapse before the shuffle, and columns not
+    used downstream are pruned before it. Spark aggregates by hash where all columns have a
+    fixed width, and by sorting where text is kept.
     """
     keys = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(keys)

@@ -3,8 +3,7 @@
 A window with an ORDER BY but no PARTITION BY moves every row to one task. These
 operators instead range-partition the rows on the sort key, total each range, turn the
 (few) range totals into offsets on the driver, and add each range's offset to running
-totals computed inside the range. Work per task is bounded by ``max_rows_per_task``;
-only one number per range reaches the driver.
+totals computed inside the range. Only one number per range reaches the driver.
 """
 
 from __future__ import annotations
@@ -18,29 +17,24 @@ from pyspark.sql import types as T
 
 from hearth.session import ensure_checkpoint_dir
 
-DEFAULT_ROWS_PER_TASK = 2_000_000
 _RANGE = "_range_id"
 
 
 def running_totals(df: DataFrame, order: Sequence[Column], values: Sequence[str],
-                   suffix: str = "_cum", max_rows_per_task: int = DEFAULT_ROWS_PER_TASK
+                   suffix: str = "_cum", max_rows_per_task: int | None = None
                    ) -> DataFrame:
     """Add ``<value><suffix>``: the inclusive running sum of each value column in
     ``order``.
 
     ``order`` must be a total order (no two rows with equal sort keys) with no NULL key,
-    so the totals are deterministic. Inputs that fit one task use a plain window.
+    so the totals are deterministic. There are as many ranges as shuffle partitions, or as
+    ``max_rows_per_task`` asks for.
     """
-    n = df.count()
-    ranges = max(1, math.ceil(n / max_rows_per_task))
-    if ranges == 1:
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.select("*", *[F.sum(v).over(w).alias(v + suffix) for v in values])
-
+    ranges = ([max(1, math.ceil(df.count() / max_rows_per_task))] if max_rows_per_task else [])
     ensure_checkpoint_dir(df.sparkSession)
     # Range partitioning keeps equal keys together and balances ranges by sampling; the
     # checkpoint fixes each row's range so the offsets below stay valid on recompute.
-    parted = (df.repartitionByRange(ranges, *order)
+    parted = (df.repartitionByRange(*ranges, *order)
               .withColumn(_RANGE, F.spark_partition_id())
               .checkpoint(eager=True))
     totals = (parted.groupBy(_RANGE)
@@ -58,7 +52,7 @@ def running_totals(df: DataFrame, order: Sequence[Column], values: Sequence[str]
     offset_df = spark.createDataFrame(offsets, schema)
     w = (Window.partitionBy(_RANGE).orderBy(*order)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # One offset row per range: ``ranges`` is bounded by n / max_rows_per_task.
+    # One offset row per range, that is per shuffle partition.
     joined = parted.join(F.broadcast(offset_df), _RANGE)
     return joined.select(
         *df.columns,
@@ -74,7 +68,7 @@ def _sum_type(dtype):
 
 
 def row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_number",
-                max_rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                max_rows_per_task: int | None = None) -> DataFrame:
     """Add a 1-based position in ``order`` (which must be total)."""
     ones = df.withColumn("_one", F.lit(1).cast("long"))
     out = running_totals(ones, order, ["_one"], max_rows_per_task=max_rows_per_task)
@@ -83,7 +77,7 @@ def row_numbers(df: DataFrame, order: Sequence[Column], name: str = "row_number"
 
 def grouped_running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                            values: Sequence[str], suffix: str = "_cum",
-                           max_rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                           max_rows_per_task: int | None = None) -> DataFrame:
     """Running totals that restart for every group.
 
     Computed as one global running total over (groups, order) minus the total before the

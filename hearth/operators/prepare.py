@@ -12,15 +12,15 @@ of the filled measures. Only per-column state reaches the driver.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hearth.functions.bands import band
-from hearth.operators.profile import lower_median_values, value_counts
+from hearth.operators.profile import medians_from_histogram, value_counts
 from hearth.spec import AGE_BAND_LABELS, AGE_Z_CUTS, EXAMS, ExamSpec
 
 
@@ -75,13 +75,8 @@ class PreparationState:
         spec = self.spec
         filled = self.fill_columns(df)
         out = [F.col(spec.key)] + [F.col(c) for c in keep]
-        zcols = {}
-        for c in spec.measures:
-            x = filled[c].cast("double")
-            mean, std = self.moments[c]
-            z = (x - F.lit(mean)) / F.lit(std) if std else F.lit(0.0)
-            zcols[c] = F.when(x.isNotNull(), z)
-            out.append(zcols[c].alias(c))
+        zcols = self.z_scores(df)
+        out += [z.alias(c) for c, z in zcols.items()]
         for c in spec.categories:
             labels = self.codes[c]
             text = filled[c].cast("string")
@@ -94,9 +89,19 @@ class PreparationState:
         label = F.col(spec.label)
         out.append(label)
         out.append(F.when(label.isNotNull(), (label > 0).cast("int")).alias(spec.target))
-        out.append(band(zcols["age"], AGE_Z_CUTS, AGE_BAND_LABELS).alias("age_group"))
+        if "age" in zcols:
+            out.append(band(zcols["age"], AGE_Z_CUTS, AGE_BAND_LABELS).alias("age_group"))
         return df.select(*out)
 
+    def z_scores(self, df: DataFrame) -> dict:
+        """The filled measures that were fitted, as z-scores, by name."""
+        filled, out = self.fill_columns(df), {}
+        for c, (mean, std) in self.moments.items():
+            x = filled[c].cast("double")
+            z = (x - F.lit(mean)) / F.lit(std) if std else F.lit(0.0)
+            out[c] = F.when(x.isNotNull(), z)
+        return out
+
     def to_json(self) -> str:
         """The state as JSON text, so a saved model can be applied with the state it was
         trained with."""
@@ -143,9 +148,14 @@ def _python_value(text: str | None, dtype: str):
 
 
 def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
-                    max_null_pct: float | None = None) -> PreparationState:
+                    max_null_pct: float | None = None,
+                    columns: Sequence[str] | None = None) -> PreparationState:
     """Learn preparation state from ``df`` (curated labelled exams, one per key).
 
+    With ``columns`` only these are read and fitted, however many of their values are
+    missing; a column without any value is an error. Without it, all candidates are fitted
+    under the rules for a model-ready table:
+
     Drops candidate columns with 100 x NULLs > max_null_pct x rows, fills numbers with
     the lower median and text or booleans with the mode (ties to the lowest), codes the
     categories by frequency after filling and takes mean and sample deviation of the
@@ -154,11 +164,11 @@ def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
     """
     pct = spec.max_null_pct if max_null_pct is None else max_null_pct
     dtypes = dict(df.dtypes)
-    cands = [c for c in spec.candidates if c in dtypes]
+    cands = [c for c in columns or spec.candidates if c in dtypes]
     numeric = [c for c in cands if dtypes[c] not in ("string", "boolean")]
     data = df.select(*cands).persist(StorageLevel.MEMORY_AND_DISK)
+    hist = value_counts(data, cands).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        hist = value_counts(data, cands).persist(StorageLevel.MEMORY_AND_DISK)
         counts = hist.groupBy("column_name").agg(
             F.sum("count").alias("rows"),
             F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("nulls")
@@ -168,8 +178,11 @@ def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
         if rows == 0:
             raise PreparationError("cannot fit preparation on an empty table")
         nulls = {c: int(by_col[c]["nulls"]) for c in cands}
-        dropped = [c for c in cands if 100 * nulls[c] > pct * rows]
-        for c in spec.features:
+        dropped = [] if columns else [c for c in cands if 100 * nulls[c] > pct * rows]
+        for c in columns or ():
+            if nulls[c] == rows:
+                raise PreparationError(f"column '{c}' has no value to fill gaps with")
+        for c in () if columns else spec.features:
             if c in dropped:
                 raise PreparationError(
                     f"column '{c}' is needed as a feature but is more than {pct:g}% NULL")
@@ -183,8 +196,9 @@ def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
                                    & F.col("value").isNotNull())
                         .select("column_name", F.col("value").cast("double").alias("value"),
                                 "count"))
-            for c, (_, median) in lower_median_values(num_hist, kept_numeric).items():
-                fills[c] = _python_value(None if median is None else repr(median), dtypes[c])
+            for r in medians_from_histogram(num_hist, kept_numeric).collect():
+                fills[r["column_name"]] = _python_value(
+                    None if r["median"] is None else repr(r["median"]), dtypes[r["column_name"]])
         kept_text = [c for c in kept if c not in numeric]
         codes: dict = {}
         if kept_text:
@@ -200,36 +214,19 @@ def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
                 if mode is not None and nulls[c]:
                     freq[c][mode] += nulls[c]
                 codes[c] = [v for v, _ in sorted(freq[c].items(), key=lambda kv: (-kv[1], kv[0]))]
-        hist.unpersist()
         state = PreparationState(rows=rows, null_counts=nulls, dropped=dropped, fills=fills,
                                  codes={c: codes[c] for c in spec.categories if c in codes},
                                  moments={}, dtypes=dtypes, spec=spec)
         filled = state.filled(data)
         aggs = []
-        for c in spec.measures:
+        measures = [c for c in spec.measures if c in cands]
+        for c in measures:
             x = F.col(c).cast("double")
             aggs += [F.avg(x).alias(f"{c}_mean"), F.stddev_samp(x).alias(f"{c}_std")]
-        m = filled.agg(*aggs).collect()[0]
-        state.moments = {c: (m[f"{c}_mean"], m[f"{c}_std"]) for c in spec.measures}
+        if measures:
+            m = filled.agg(*aggs).collect()[0]
+            state.moments = {c: (m[f"{c}_mean"], m[f"{c}_std"]) for c in measures}
         return state
     finally:
+        hist.unpersist()
         data.unpersist()
-
-
-PREPARED_SCHEMA = T.StructType([
-    T.StructField("exam_id", T.LongType()),
-    *[T.StructField(c, T.DoubleType()) for c in EXAMS.features],
-    T.StructField("num", T.IntegerType()),
-    T.StructField("target", T.IntegerType()),
-    T.StructField("age_group", T.StringType()),
-])
-
-
-def feature_order(spec: ExamSpec = EXAMS) -> list:
-    return list(spec.features)
-
-
-def z_column(state: PreparationState, col: str, value: Column) -> Column:
-    """z-score of ``value`` with the fitted moments of ``col``."""
-    mean, std = state.moments[col]
-    return (value.cast("double") - F.lit(mean)) / F.lit(std) if std else F.lit(0.0)

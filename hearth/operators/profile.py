@@ -16,11 +16,6 @@ from hearth.functions.numeric import exact_percent
 from hearth.operators.ordered import grouped_running_totals
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row, ``rows``: the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def _names_frame(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)],
                                            "column_name string, _pos int")
@@ -102,50 +97,12 @@ def lower_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     value histogram with running counts computed in parallel, never by sorting all rows
     in one task.
     """
-    hist = numeric_histogram(df, cols)
-    values = lower_median_values(hist, cols)
-    rows = [(c, int(values.get(c, (0, None))[0] or 0), values.get(c, (0, None))[1]) for c in cols]
-    return df.sparkSession.createDataFrame(rows, "column_name string, non_null long, median double")
-
-
-def collect_small(df: DataFrame, max_rows: int) -> list | None:
-    """All rows of ``df`` when it has at most ``max_rows`` rows (checked by a bounded
-    read), else None."""
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
-
-
-def lower_median_values(hist: DataFrame, cols: Sequence[str],
-                        max_local_rows: int = 100_000) -> dict:
-    """{column: (non_null, lower median)} from a (column_name, value, count) histogram.
-
-    A histogram proven small (one row per distinct value) is finished on the driver;
-    a larger one goes through the distributed running totals.
-    """
-    rows = collect_small(hist.select("column_name", "value", "count"), max_local_rows)
-    if rows is None:
-        return {r["column_name"]: (r["non_null"], r["median"])
-                for r in medians_from_histogram(hist, cols).collect()}
-    by_col: dict = {c: [] for c in cols}
-    for r in rows:
-        if r["value"] is not None and r["column_name"] in by_col:
-            by_col[r["column_name"]].append((r["value"], r["count"]))
-    out = {}
-    for c, pairs in by_col.items():
-        pairs.sort()
-        n = sum(k for _, k in pairs)
-        acc, med = 0, None
-        for v, k in pairs:
-            acc += k
-            if 2 * acc >= n:
-                med = v
-                break
-        out[c] = (n, med)
-    return out
+    return medians_from_histogram(numeric_histogram(df, cols), cols)
 
 
 def medians_from_histogram(hist: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Lower medians from a (column_name, value, count) histogram without NULL values."""
+    hist = hist.persist()
     cum = grouped_running_totals(hist, ["column_name"], [F.col("value").asc()], ["count"])
     totals = hist.groupBy("column_name").agg(F.sum("count").alias("non_null"))
     med = (cum.join(totals, "column_name").where(F.col("count_cum") * 2 >= F.col("non_null"))

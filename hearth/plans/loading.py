@@ -36,9 +36,3 @@ def sites(spark: SparkSession, base: str) -> DataFrame:
 
 def code_labels(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "code_labels").dropDuplicates(["field", "code"])
-
-
-def cp_labels(spark: SparkSession, base: str) -> DataFrame:
-    """(code, label) for chest pain types, codes lower-cased for matching."""
-    return (code_labels(spark, base).where(F.lower(F.trim("field")) == "cp")
-            .select(F.lower(F.trim("code")).alias("cp_code"), F.col("label")))

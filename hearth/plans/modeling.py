@@ -8,8 +8,8 @@ folder, keyed by the input location, and later jobs load them instead of retrain
 
 from __future__ import annotations
 
-import hashlib
 import os
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -27,7 +27,7 @@ from hearth.operators.prepare import PreparationState, fit_preparation
 from hearth.operators.splits import keyed_split
 from hearth.plans.loading import curated
 from hearth.plans.preparation import LABELLED_INPUT, prepared
-from hearth.session import job_dir, output_root
+from hearth.session import input_key, job_dir, output_root
 from hearth.sources.sinks import write_table
 from hearth.spec import EXAMS
 
@@ -75,27 +75,31 @@ def split_data(spark: SparkSession, base: str) -> SplitData:
 
 
 def model_dir(spark: SparkSession, base: str, name: str) -> str:
-    key = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
-    return os.path.join(output_root(spark), "models", key, name)
+    return os.path.join(output_root(spark), "models", input_key(base), name)
 
 
 def _save(spark, base, name, model: PipelineModel, state: PreparationState) -> str:
-    path = model_dir(spark, base, name)
-    model.write().overwrite().save(f"{path}/model")
+    """Save a model with its preparation state as a new version.
+
+    The state is written last, and a version without it doesn't count, so a stop never
+    pairs a model with the state of another one."""
+    path = f"{model_dir(spark, base, name)}/{time.time_ns():020d}"
+    model.write().save(f"{path}/model")
     spark.createDataFrame([(state.to_json(),)], "state string").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{path}/state")
+        .write.parquet(f"{path}/state")
     return path
 
 
 def load_model(spark: SparkSession, base: str, name: str):
-    """A saved model and the preparation state it was trained with, or None."""
-    path = model_dir(spark, base, name)
-    try:
-        model = PipelineModel.load(f"{path}/model")
-        text = spark.read.parquet(f"{path}/state").collect()[0]["state"]
-    except Exception:
+    """The latest saved model and the preparation state it was trained with, or None."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{model_dir(spark, base, name)}/*/state/_SUCCESS")
+    files = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    versions = sorted(f.getPath().getParent().getParent().toString() for f in files or [])
+    if not versions:
         return None
-    return model, PreparationState.from_json(text)
+    text = spark.read.parquet(f"{versions[-1]}/state").collect()[0]["state"]
+    return PipelineModel.load(f"{versions[-1]}/model"), PreparationState.from_json(text)
 
 
 def _fit(name: str, data: SplitData) -> PipelineModel:
@@ -308,7 +312,7 @@ def cross_validated_model_selection(spark: SparkSession, base: str, folds: int =
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
                                               metricName="areaUnderROC", numBins=0)
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", seed=42, parallelism=2)
+                        foldCol="fold", numFolds=folds, seed=42, parallelism=2)
     fitted = cv.fit(train)
     best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
     scores = M.binary_scores(fitted.bestModel, data.test, ["target"])

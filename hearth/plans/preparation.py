@@ -5,6 +5,8 @@ All of them start from the curated labelled exams (one row per exam with a grade
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,46 +71,57 @@ def sparse_column_decision(spark: SparkSession, base: str) -> DataFrame:
         (F.lit(100) * F.col("nulls") <= F.lit(pct) * F.col("rows")).alias("kept"))
 
 
+def filled_columns(spark: SparkSession, base: str, columns: Sequence[str]
+                   ) -> tuple[DataFrame, PreparationState]:
+    """Labelled exams with their grade and ``columns``, and the state that fills those.
+
+    Only these columns are read; how many values others miss makes no difference."""
+    data = curated_labelled(spark, base, ["exam_id", *columns, "num"])
+    return data, fit_preparation(data, EXAMS, columns=columns)
+
+
 def impute_measures_median(spark: SparkSession, base: str) -> DataFrame:
     """Measures with NULLs filled by the column's lower median, types kept."""
-    data, state = fitted_state(spark, base)
+    data, state = filled_columns(spark, base, EXAMS.measures)
     return state.filled(data).select("exam_id", *EXAMS.measures)
 
 
 def impute_categories_mode(spark: SparkSession, base: str) -> DataFrame:
     """Categories and yes/no columns with NULLs filled by the column's mode."""
-    data, state = fitted_state(spark, base)
+    data, state = filled_columns(spark, base, EXAMS.categories)
     return state.filled(data).select("exam_id", *EXAMS.categories)
 
 
 def index_categories_by_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Each filled category value with its exam count and frequency-rank code."""
-    data, state = fitted_state(spark, base)
-    filled = state.filled(data)
-    return profile.frequency_codes(filled, list(EXAMS.categories))
+    data, state = filled_columns(spark, base, EXAMS.categories)
+    return profile.frequency_codes(state.filled(data), list(EXAMS.categories))
 
 
 def measure_moments(spark: SparkSession, base: str) -> DataFrame:
     """Mean and sample standard deviation of each filled measure, in raw units."""
-    data, state = fitted_state(spark, base)
+    data, state = filled_columns(spark, base, EXAMS.measures)
     return profile.moments(state.filled(data), list(EXAMS.measures))
 
 
 def standardize_measures(spark: SparkSession, base: str) -> DataFrame:
     """Each filled measure as a z-score over the labelled exams."""
-    return prepared(spark, base).select("exam_id", *EXAMS.measures)
+    data, state = filled_columns(spark, base, EXAMS.measures)
+    return data.select("exam_id", *[z.alias(c) for c, z in state.z_scores(data).items()])
 
 
 def band_age_zscore(spark: SparkSession, base: str) -> DataFrame:
     """Age band cut on the age z-score (labels as the reports use them)."""
-    return prepared(spark, base).select("exam_id", F.col("age").alias("age_z"), "age_group")
+    data, state = filled_columns(spark, base, ["age"])
+    scores = data.select("exam_id", state.z_scores(data)["age"].alias("age_z"))
+    return scores.withColumn("age_group", band("age_z", AGE_Z_CUTS, AGE_BAND_LABELS))
 
 
 def band_cholesterol_zscore(spark: SparkSession, base: str) -> DataFrame:
     """Cholesterol band cut on the cholesterol z-score."""
-    return prepared(spark, base).select(
-        "exam_id", F.col("chol").alias("chol_z"),
-        band("chol", CHOL_Z_CUTS, CHOL_BAND_LABELS).alias("chol_group"))
+    data, state = filled_columns(spark, base, ["chol"])
+    scores = data.select("exam_id", state.z_scores(data)["chol"].alias("chol_z"))
+    return scores.withColumn("chol_group", band("chol_z", CHOL_Z_CUTS, CHOL_BAND_LABELS))
 
 
 def prepare_unseen_exams(spark: SparkSession, base: str) -> DataFrame:

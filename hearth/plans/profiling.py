@@ -13,21 +13,27 @@ from hearth.spec import EXAMS
 CATEGORY_COLUMNS = ["site_code", "sex", "cp", "fbs", "restecg", "exang", "slope", "thal"]
 
 
-def _placeholders():
-    return {"trestbps": F.col("trestbps") == 0, "chol": F.col("chol") == 0,
-            "oldpeak": F.isnan("oldpeak")}
+def _missing_flags(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct exams with each value reduced to NULL, true (a placeholder) or false.
+
+    The shuffle that removes repeated deliveries moves flags instead of readings and text."""
+    placeholders = {"trestbps": F.col("trestbps") == 0, "chol": F.col("chol") == 0,
+                    "oldpeak": F.isnan("oldpeak")}
+    flags = [F.when(F.col(c).isNotNull(), placeholders.get(c, F.lit(False))).alias(c)
+             for c in EXAM_COLUMNS if c != "exam_id"]
+    return exams(spark, base).select("exam_id", *flags).distinct()
 
 
 def null_counts_by_column(spark: SparkSession, base: str) -> DataFrame:
     """Per raw column over distinct exams: true NULLs, placeholder values, their sum."""
-    unique = dedupe_by_key(exams(spark, base), "exam_id")
-    return profile.null_counts(unique, EXAM_COLUMNS, _placeholders()).drop("rows")
+    marks = {c: F.col(c) for c in ("trestbps", "chol", "oldpeak")}
+    return profile.null_counts(_missing_flags(spark, base), EXAM_COLUMNS, marks).drop("rows")
 
 
 def null_percentages_by_column(spark: SparkSession, base: str) -> DataFrame:
     """Per raw column: NULLs plus placeholders as an exact half-up percentage of exams."""
-    unique = dedupe_by_key(exams(spark, base), "exam_id")
-    return profile.null_percentages(unique, EXAM_COLUMNS, _placeholders())
+    marks = {c: F.col(c) for c in ("trestbps", "chol", "oldpeak")}
+    return profile.null_percentages(_missing_flags(spark, base), EXAM_COLUMNS, marks)
 
 
 def category_value_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -81,9 +81,12 @@ def approx_distinct_patients_by_site(spark: SparkSession, base: str) -> DataFram
     (1% relative standard error). Repeated deliveries change neither figure."""
     raw = exams(spark, base).select(norm_upper("site_code").alias("site_code"), "exam_id",
                                     "patient_id")
-    return raw.groupBy("site_code").agg(
-        F.count_distinct("exam_id").alias("exams"),
+    # In one aggregation Spark would keep a sketch for every exam.
+    counts = raw.select("site_code", "exam_id").distinct().groupBy("site_code").agg(
+        F.count(F.lit(1)).alias("exams"))
+    estimates = raw.groupBy("site_code").agg(
         F.approx_count_distinct("patient_id", 0.01).alias("patients_estimate"))
+    return counts.join(estimates, "site_code").select("site_code", "exams", "patients_estimate")
 
 
 QUANTILES = [round(0.1 * i, 1) for i in range(1, 10)]

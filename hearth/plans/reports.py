@@ -10,7 +10,7 @@ from hearth.functions.bands import band, map_values
 from hearth.functions.numeric import exact_percent, round2
 from hearth.operators.cohorts import attach_labels, group_rate, top_k
 from hearth.plans.loading import code_labels, curated, curated_labelled, sites
-from hearth.plans.preparation import fitted_state
+from hearth.plans.preparation import filled_columns, fitted_state
 from hearth.session import job_dir
 from hearth.sources.sinks import write_table
 from hearth.sources.tables import register_view
@@ -109,8 +109,9 @@ def pain_type_by_sex_report(filled: DataFrame, cp_labels: DataFrame) -> DataFram
             .orderBy("gender", "chest_pain_type"))
 
 
-def _filled_categories(spark, base) -> DataFrame:
-    return filled_view(report_frame(spark, base))
+def _filled_categories(spark, base, columns) -> DataFrame:
+    data, state = filled_columns(spark, base, columns)
+    return state.filled(data)
 
 
 # Jobs ----------------------------------------------------------------------------------
@@ -130,22 +131,22 @@ def rate_by_cholesterol_band(spark: SparkSession, base: str) -> DataFrame:
 def top_risk_combinations(spark: SparkSession, base: str) -> DataFrame:
     """The ten (sex, chest pain, blood sugar, exercise angina) combinations with the
     highest disease rate."""
-    return risk_combination_report(_filled_categories(spark, base))
+    return risk_combination_report(_filled_categories(spark, base, ["sex", "cp", "fbs", "exang"]))
 
 
 def rate_by_sex(spark: SparkSession, base: str) -> DataFrame:
     """Disease prevalence by sex."""
-    return sex_report(_filled_categories(spark, base))
+    return sex_report(_filled_categories(spark, base, ["sex"]))
 
 
 def rate_by_pain_type(spark: SparkSession, base: str) -> DataFrame:
     """Disease rate per chest pain type (display label), highest first."""
-    return pain_type_report(_filled_categories(spark, base), _cp_label_table(spark, base))
+    return pain_type_report(_filled_categories(spark, base, ["cp"]), _cp_label_table(spark, base))
 
 
 def pain_type_by_sex(spark: SparkSession, base: str) -> DataFrame:
     """Exams per sex and chest pain type, in long form."""
-    return pain_type_by_sex_report(_filled_categories(spark, base),
+    return pain_type_by_sex_report(_filled_categories(spark, base, ["sex", "cp"]),
                                    _cp_label_table(spark, base))
 
 

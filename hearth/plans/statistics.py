@@ -40,5 +40,8 @@ def measure_roc_auc(spark: SparkSession, base: str) -> DataFrame:
                for c in EXAMS.measures]
     long = data.select((F.col("num") > 0).cast("int").alias("target"),
                        F.inline(F.array(*entries)))
-    return roc_auc(long, "score", "target", ["column_name"]).select(
-        "column_name", "n", "positives", "auc")
+    names = spark.createDataFrame([(c,) for c in EXAMS.measures], "column_name string")
+    found = names.join(roc_auc(long, "score", "target", ["column_name"]), "column_name", "left")
+    none = F.lit(0).cast("long")
+    return found.select("column_name", F.coalesce("n", none).alias("n"),
+                        F.coalesce("positives", none).alias("positives"), "auc")

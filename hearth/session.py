@@ -9,6 +9,7 @@ machine-local folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -43,11 +44,12 @@ def build_session(master: str | None = None, app_name: str = "hearth",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The checkpoint directory the cluster names, if any."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    """The checkpoint directory the cluster names, if any.
+
+    The setting comes first: it is the same in every session, while the context's own
+    directory is a new folder inside it.
+    """
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
@@ -68,6 +70,11 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     return os.path.join(output_root(spark), job, run or uuid.uuid4().hex[:16])
 
 
+def input_key(base: str) -> str:
+    """A short name for an input location, the same in every session."""
+    return hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint directory, failing clearly when the session has none."""
     ckpt = checkpoint_dir(spark)

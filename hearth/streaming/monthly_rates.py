@@ -1,87 +1,62 @@
 """Monthly disease rates per site from the delivery stream.
 
 Exams received at most 30 days after the exam count towards their exam month; later
-arrivals are set aside in a side table. The stream is deduplicated by exam with state
-kept until the event-time watermark passes the exam time, and counted per site and UTC
-day in update mode; each micro-batch appends the day counts it changed. A month's state
-is dropped once the watermark (latest exam time seen minus ``lateness``) passes it, so
-``lateness`` must cover the 30-day window plus how far deliveries run out of order.
-The month table is the sum of the latest count of each (site, day).
+arrivals are set aside in a side table. Both times stand in each row, so a row alone tells
+whether it is late: deliveries may come in any order and none is lost. Accepted exams are
+kept once each with the few columns that the rates need, partitioned by month, and the month
+table is counted from them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hearth.functions.cleaning import in_range_or_null, norm_upper
 from hearth.functions.numeric import exact_percent
 from hearth.functions.timeparts import later_than_days, utc_month
 from hearth.operators.curation import dedupe_by_key
-from hearth.streaming.ingest import EPOCH, append_new_keys
 from hearth.spec import EXAMS
+from hearth.streaming.ingest import EPOCH, MONTH, append_new_keys, read_batches, start_batches
 
 ACCEPT_DAYS = 30
-DEFAULT_LATENESS = "32 days"
+ACCEPTED = T.StructType([
+    T.StructField("exam_id", T.LongType()), T.StructField("site_code", T.StringType()),
+    T.StructField("exam_time", T.TimestampType()), T.StructField("num", T.IntegerType())])
 
 
-def _writer(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str = "append"):
-    w = df.writeStream.outputMode(mode).foreachBatch(fn).option("checkpointLocation", checkpoint)
-    return w.trigger(availableNow=True) if available_now else w
-
-
-def start_monthly_rates(stream: DataFrame, out_dir: str, lateness: str = DEFAULT_LATENESS,
-                        available_now: bool = True) -> list[StreamingQuery]:
-    """Start the two streams: day counts of accepted exams (``<out>/day_counts``) and the
-    late arrivals set aside (``<out>/late_exams``)."""
+def start_monthly_rates(stream: DataFrame, out_dir: str, available_now: bool = True
+                        ) -> list[StreamingQuery]:
+    """Start the stream that keeps accepted exams (``<out>/accepted``) and the late arrivals
+    set aside (``<out>/late_exams``)."""
     lo, hi = EXAMS.label_range
-    base = stream.select(
-        "exam_id", norm_upper("site_code").alias("site_code"), "exam_time", "received_at",
-        in_range_or_null("num", lo, hi).alias("num"),
-        later_than_days("exam_time", "received_at", ACCEPT_DAYS).alias("late"))
-
-    kept = (base.where(~F.col("late")).withWatermark("exam_time", lateness)
-            .dropDuplicates(["exam_id", "exam_time"]))
-    counts = kept.groupBy("site_code", F.window("exam_time", "1 day").alias("day")).agg(
-        F.count(F.lit(1)).alias("exams"), F.count(F.col("num")).alias("labelled"),
-        F.count_if(F.col("num") >= 1).alias("cases"))
-
-    day_table = f"{out_dir}/day_counts"
+    late = later_than_days("exam_time", "received_at", ACCEPT_DAYS)
 
-    def write_days(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("site_code", F.col("day.start").alias("day_start"), "exams",
-                            "labelled", "cases")
-        rows.write.mode("overwrite").parquet(f"{day_table}/{EPOCH}={batch_id}")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        accepted = batch.where(~late).select(
+            "exam_id", norm_upper("site_code").alias("site_code"), "exam_time",
+            in_range_or_null("num", lo, hi).cast("int").alias("num"))
+        append_new_keys(dedupe_by_key(accepted, "exam_id"), batch_id, f"{out_dir}/accepted",
+                        "exam_id", "exam_time")
+        append_new_keys(dedupe_by_key(batch.where(late), "exam_id"), batch_id,
+                        f"{out_dir}/late_exams", "exam_id", "exam_time")
 
-    late_table = f"{out_dir}/late_exams"
-
-    def write_late(batch: DataFrame, batch_id: int) -> None:
-        append_new_keys(dedupe_by_key(batch, "exam_id"), batch_id, late_table, "exam_id")
-
-    late = stream.where(later_than_days("exam_time", "received_at", ACCEPT_DAYS))
-    q1 = _writer(counts, write_days, f"{out_dir}/_checkpoints/day_counts", available_now,
-                 "update").start()
-    q2 = _writer(late, write_late, f"{out_dir}/_checkpoints/late_exams", available_now).start()
-    return [q1, q2]
+    return [start_batches(stream, write, f"{out_dir}/_checkpoint", available_now)]
 
 
 def monthly_rates(spark: SparkSession, out_dir: str) -> DataFrame:
     """The month table: per site and UTC exam month, accepted exams, labelled exams,
     cases and the exact half-up disease rate."""
-    days = spark.read.parquet(f"{out_dir}/day_counts")
-    latest = days.groupBy("site_code", "day_start").agg(
-        F.max_by(F.struct("exams", "labelled", "cases"), F.col(EPOCH)).alias("c"))
-    months = latest.groupBy("site_code", utc_month("day_start").alias("exam_month")).agg(
-        F.sum("c.exams").alias("exams"), F.sum("c.labelled").alias("labelled"),
-        F.sum("c.cases").alias("cases"))
+    months = read_batches(spark, f"{out_dir}/accepted", ACCEPTED).groupBy(
+        "site_code", utc_month("exam_time").alias("exam_month")).agg(
+        F.count(F.lit(1)).alias("exams"), F.count("num").alias("labelled"),
+        F.count_if(F.col("num") >= 1).alias("cases"))
     return months.select("site_code", "exam_month", "exams", "labelled", "cases",
                          exact_percent("cases", "labelled").alias("rate_percent"))
 
 
 def late_exams(spark: SparkSession, out_dir: str) -> DataFrame:
     """Exams set aside because they arrived more than 30 days after the exam."""
-    return spark.read.parquet(f"{out_dir}/late_exams").drop(EPOCH)
-
-
-__all__ = ["start_monthly_rates", "monthly_rates", "late_exams"]
+    return spark.read.parquet(f"{out_dir}/late_exams").drop(EPOCH, MONTH)
