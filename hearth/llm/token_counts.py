@@ -10,6 +10,7 @@ pre-token, and no pre-token, however common, has more rows than there are blocks
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,10 +25,21 @@ from hearth.llm.storage import settle
 from hearth.sources.tables import read_table
 
 #: A block takes documents until it holds this many code points.
-BLOCK_CHARS = 16 << 20
+BLOCK_CHARS = 32 << 20
 
 BLOCKS = ("block string, doc_ids array<bigint>, n_bytes array<bigint>, sizes array<int>, "
-          "places array<int>, times array<int>, pretokens array<string>")
+          "places binary, times binary, pretokens array<string>")
+
+
+def _pack(values: list[np.ndarray]) -> bytes:
+    """Numbers as compressed bytes: all their lowest bytes first, then the higher ones."""
+    whole = np.concatenate(values or [[]]).astype("<u4")
+    return zlib.compress(np.ascontiguousarray(whole.view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    parts = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(parts.T).view("<u4").ravel().astype(np.int64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], vocabulary: str,
@@ -36,13 +48,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], vocabulary: str,
     ids, n_bytes, sizes, places, times, seen, chars = [], [], [], [], [], {}, 0
 
     def block() -> pa.RecordBatch:
-        lists = ((ids, pa.int64()), (n_bytes, pa.int64()), (sizes, pa.int32()),
-                 (np.concatenate(places or [[]]), pa.int32()),
-                 (np.concatenate(times or [[]]), pa.int32()), (list(seen), pa.string()))
-        columns = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()),
-                                            pa.array(v, kind, safe=False)) for v, kind in lists]
         return pa.RecordBatch.from_arrays(
-            [pa.array([f"{part}-{made}"]), *columns],
+            [pa.array([f"{part}-{made}"]), pa.array([ids], pa.list_(pa.int64())),
+             pa.array([n_bytes], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32())),
+             pa.array([_pack(places)]), pa.array([_pack(times)]),
+             pa.array([list(seen)], pa.list_(pa.string()))],
             ["block", "doc_ids", "n_bytes", "sizes", "places", "times", "pretokens"])
 
     for batch in batches:
@@ -54,8 +64,10 @@ def _blocks(batches: Iterator[pa.RecordBatch], vocabulary: str,
             ids.append(doc_id)
             n_bytes.append(len(text.encode()))
             sizes.append(len(count))
-            places.append(np.fromiter((seen.setdefault(t, len(seen)) for t in count), np.int32))
-            times.append(np.fromiter(count.values(), np.int32))
+            own = np.fromiter((seen.setdefault(t, len(seen)) for t in count), np.int32, len(count))
+            order = np.argsort(own)
+            places.append(np.diff(own[order], prepend=0))
+            times.append(np.fromiter(count.values(), np.int32, len(count))[order])
             chars += len(text)
             if chars >= block_chars:
                 yield block()
@@ -66,28 +78,39 @@ def _blocks(batches: Iterator[pa.RecordBatch], vocabulary: str,
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
+    """Pieces of sorted pre-tokens, for each block that has them; each is counted once."""
     library = splitter(vocabulary).library
     for batch in batches:
-        found = library.encode_batch_fast(batch["pretoken"].to_pylist(), add_special_tokens=False)
+        names = batch["pretoken"].dictionary_encode()
+        found = library.encode_batch_fast(names.dictionary.to_pylist(), add_special_tokens=False)
+        pieces = np.array([len(e) for e in found], np.int64)[names.indices.to_numpy()]
+        blocks = batch["block"].dictionary_encode()
+        order = np.argsort(blocks.indices.to_numpy(), kind="stable")
+        ends = np.cumsum(np.bincount(blocks.indices.to_numpy(), minlength=len(blocks.dictionary)))
+        parts = np.split(order, ends[:-1]) if len(order) else []
+        place = batch["place"].to_numpy()
         yield pa.RecordBatch.from_arrays(
-            [batch["pretoken"], pa.array([len(e) for e in found], pa.int32())],
-            ["pretoken", "pieces"])
+            [blocks.dictionary.cast(pa.string()), pa.array([_pack([place[p]]) for p in parts], pa.binary()),
+             pa.array([_pack([pieces[p]]) for p in parts], pa.binary())], ["block", "place", "pieces"])
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for k in range(batch.num_rows):
-            of = lambda name, k=k, batch=batch: batch[name][k].values
-            sizes, counted = of("sizes").to_numpy(), of("counted")
-            pieces = np.zeros(len(counted), np.int64)
-            if len(counted):
-                pieces[counted.field("place").to_numpy()] = counted.field("pieces").to_numpy()
-            total = np.concatenate([[0], np.cumsum(
-                pieces[of("places").to_numpy()] * of("times").to_numpy())])
-            ends = np.cumsum(sizes)
+        for row in batch.to_pylist():
+            parts = [(_unpack(c["place"]), _unpack(c["pieces"])) for c in row["counted"]]
+            pieces = np.zeros(sum(len(p) for p, _ in parts), np.int64)
+            for place, n in parts:
+                pieces[place] = n
+            ends = np.cumsum(np.array(row["sizes"], np.int64))
+            steps, times = _unpack(row["places"]), _unpack(row["times"])
+            # Places are kept as steps from one to the next within a document.
+            total = np.cumsum(steps)
+            before = np.r_[0, total][ends - row["sizes"]]
+            places = total - np.repeat(before, row["sizes"])
+            sums = np.r_[0, np.cumsum(pieces[places] * times)]
             yield pa.RecordBatch.from_arrays(
-                [of("doc_ids"), of("n_bytes"), pa.array(total[ends] - total[ends - sizes])],
-                ["doc_id", "n_bytes", "n_tokens"])
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(row["n_bytes"], pa.int64()),
+                 pa.array(sums[ends] - sums[ends - row["sizes"]])], ["doc_id", "n_bytes", "n_tokens"])
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -101,14 +124,13 @@ def count_tokens(docs: DataFrame, vocabulary: str, block_chars: int = BLOCK_CHAR
     blocks = settle(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         lambda batches: _blocks(batches, vocabulary, block_chars), BLOCKS), "pretoken-blocks")
     places = blocks.select("block", F.posexplode("pretokens").alias("place", "pretoken"))
-    pieces = places.select("pretoken").distinct().mapInArrow(
-        lambda batches: _pieces(batches, vocabulary), "pretoken string, pieces int")
-    counted = (places.join(pieces, "pretoken").groupBy("block")
-               .agg(F.collect_list(F.struct("place", "pieces")).alias("counted")))
-    empty = F.array().cast("array<struct<place:int,pieces:int>>")
+    counted = (places.repartition("pretoken").sortWithinPartitions("pretoken")
+               .mapInArrow(lambda batches: _pieces(batches, vocabulary),
+                           "block string, place binary, pieces binary")
+               .groupBy("block").agg(F.collect_list(F.struct("place", "pieces")).alias("counted")))
     return (blocks.drop("pretokens").join(counted, "block", "left")
-            .withColumn("counted", F.coalesce("counted", empty)).drop("block")
-            .mapInArrow(_sums, "doc_id bigint, n_bytes bigint, n_tokens bigint"))
+            .withColumn("counted", F.coalesce("counted", F.array().cast(counted.schema["counted"].dataType)))
+            .drop("block").mapInArrow(_sums, "doc_id bigint, n_bytes bigint, n_tokens bigint"))
 
 
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
