@@ -26,8 +26,9 @@ from hearth.sources.tables import read_table
 RUN = 5
 #: The shortest passage, in words.
 PASSAGE_WORDS = 50
-#: Hash functions, and how many of them must find a passage.
-HASHES, ENOUGH = 4, 2
+#: Hash functions, and how many of them must find a passage. Equal passages are always found,
+#: those that share nine tenths of their runs with a chance of 97 per cent.
+HASHES, ENOUGH = 3, 2
 #: Common runs in per cent of all runs of both passages.
 PERCENT = 80
 #: Bytes of text hashed at once.
@@ -191,9 +192,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     windows = settle(rows.select("body", "text").mapInArrow(
         _windows, "signature bigint, hash int, body bigint, first int, end int"), "windows")
     signed = windows.where("signature is not null")
-    sources = (signed.groupBy("signature")
-               .agg(F.min(F.struct("body", "first", "end")).alias("other"), F.max("body").alias("last"))
-               .where("other.body != last").select("signature", "other"))
+    # Most signatures belong to one text; they go before their windows are moved.
+    check = F.hash("body")
+    shared = (signed.groupBy("signature").agg(F.min(check).alias("least"), F.max(check).alias("most"))
+              .where("least != most").select("signature"))
+    signed = settle(signed.join(shared, "signature"), "shared-windows")
+    sources = signed.groupBy("signature").agg(F.min(F.struct("body", "first", "end")).alias("other"))
     met = (signed.join(sources, "signature").where("body != other.body")
            .select("body", "hash", "first", "end", F.col("other.body").alias("other_body"),
                    F.col("other.first").alias("other_first"), F.col("other.end").alias("other_end"))

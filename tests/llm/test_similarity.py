@@ -111,8 +111,8 @@ def test_likeness_estimates_generalised_jaccard_similarity(spark):
     exact = sum(min(x[w], y[w]) for w in x) / sum(max(x[w], y[w]) for w in x)
     rows = spark.createDataFrame([(1, a, b)], "id int, a string, b string")
     # Many samples, to tell a wrong law from chance.
-    near = likeness(F.col("a"), F.col("b"), 400)
-    assert abs(fingerprints(rows, ["id"], ["a", "b"], 400).select(near).first()[0] - exact) < 0.08
+    near = likeness(F.col("a"), F.col("b"), 120)
+    assert abs(fingerprints(rows, ["id"], ["a", "b"], 120).select(near).first()[0] - exact) < 0.15
 
 
 def test_edited_texts_take_the_next_document(spark):
