@@ -7,9 +7,10 @@ shingles each, so that similar sets stay together in some branch while sets that
 a common passage part. Independent trees are repeated until a pair at the similarity bound is
 missed with a chance below one in ten thousand.
 
-A node that never parts holds sets that are all much alike. It is dealt to cells such that any
-two of its sets meet in one, and each cell returns only the links that hold its groups
-together. Every link is confirmed on the full sets.
+A node that doesn't part holds sets that are mostly alike. Branching would only repeat it, so
+it is compared in full at once, and so is what is still large at the last level. Such a node is
+dealt to cells in which any two of its sets meet, and each cell returns only the links that hold
+its groups together. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ TREES = 6
 #: Branches of a large node; a similar pair stays together in at least one of them.
 BRANCHES = 3
 DEPTH = 3
+#: A large node is too alike to part if each of its branches has one child with this share of it.
+ALIKE = 0.65
 #: Nodes of up to this many sets are compared as they are.
 LEAF = 200
 #: Sets of a node that is too alike to part, in each row and column of its cells.
@@ -160,15 +163,25 @@ def _leaves(sets: DataFrame) -> DataFrame:
     for depth in range(DEPTH + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         rows = settle(rows.join(sizes, "node"), "path-nodes")
-        last = depth == DEPTH
-        done = rows if last else rows.where(F.col("size") <= LEAF)
+        large = rows.where(F.col("size") > LEAF)
+        last = depth == DEPTH or large.isEmpty()
+        if last:
+            done = rows
+        else:
+            # Each branch goes by another shingle, and by none that a tree began with.
+            free = SKETCH - TREES
+            at = [(F.pmod(F.xxhash64("node") + F.lit(b * (free // BRANCHES)), F.lit(free)) + TREES).cast("int")
+                  for b in range(BRANCHES)]
+            branches = large.withColumn("branch", F.explode(F.array(*[node(a, F.col("node")) for a in at])))
+            heavy = (branches.groupBy("node", "branch").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+                     .where(F.col("n") >= ALIKE * F.col("size")))
+            alike = settle(heavy.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") == BRANCHES)
+                           .select("node"), "alike-nodes")
+            done = rows.where(F.col("size") <= LEAF).unionByName(large.join(alike, "node", "left_semi"))
+            rows = branches.join(alike, "node", "left_anti").drop("size", "node").withColumnRenamed("branch", "node")
         leaves = done if leaves is None else leaves.unionByName(done)
-        rows = rows.where(F.col("size") > LEAF).drop("size")
-        if last or rows.isEmpty():
+        if last:
             break
-        at = [F.pmod(F.xxhash64("node", F.lit(b)), F.lit(SKETCH)).cast("int") for b in range(BRANCHES)]
-        rows = rows.withColumn("node", F.explode(F.array_distinct(F.array(*[
-            node(a, F.col("node")) for a in at]))))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

@@ -45,6 +45,15 @@ def test_near_duplicates_equal_brute_force(spark):
             rows, size, percent)
 
 
+def test_a_large_group_of_similar_texts_equals_brute_force(spark):
+    rng = random.Random(7)
+    base = sentence(rng, 120)
+    rows = [(k, edited(rng, base, rng.choice([0.01, 0.03, 0.05]))) for k in range(320)]
+    rows += [(1000 + k, sentence(rng, 50)) for k in range(20)]
+    found = near_duplicate_groups(documents(spark, rows), 3, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups_by_brute_force(rows, 3, 85)
+
+
 def test_one_of_each_group_stays(spark):
     docs, _ = odd_documents(spark)
     kept = keep_representatives(docs)
