@@ -172,7 +172,8 @@ def _leaves(sets: DataFrame) -> DataFrame:
             free = SKETCH - TREES
             at = [(F.pmod(F.xxhash64("node") + F.lit(b * (free // BRANCHES)), F.lit(free)) + TREES).cast("int")
                   for b in range(BRANCHES)]
-            branches = large.withColumn("branch", F.explode(F.array(*[node(a, F.col("node")) for a in at])))
+            branches = settle(large.withColumn("branch", F.explode(F.array(*[node(a, F.col("node")) for a in at]))),
+                              "branches")
             heavy = (branches.groupBy("node", "branch").agg(F.count("*").alias("n"), F.first("size").alias("size"))
                      .where(F.col("n") >= ALIKE * F.col("size")))
             alike = settle(heavy.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") == BRANCHES)
