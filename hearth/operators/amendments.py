@@ -58,10 +58,10 @@ def apply_amendments(curated: DataFrame, amendments: DataFrame, spec: ExamSpec =
     """
     amend = normalised_amendments(amendments)
     ids = curated.select(spec.key)
-    known = amend.join(ids, spec.key, "left_semi")
     orphans = amend.join(ids, spec.key, "left_anti")
-    retracted = known.where(F.col("action") == "retract").select(spec.key).distinct()
-    sets = latest_sets(known, fields)
+    # Amendments of unknown exams meet no row in the joins below.
+    retracted = amend.where(F.col("action") == "retract").select(spec.key).distinct()
+    sets = latest_sets(amend, fields)
     dtypes = dict(curated.dtypes)
     joined = curated.join(retracted, spec.key, "left_anti").join(sets, spec.key, "left")
     cols = []

@@ -4,7 +4,7 @@ z-scores, the binary label and the age band.
 Preparation is split into a fit step that learns a small state from one table and an
 apply step that turns any table with the same columns into the prepared layout. Fitting
 on training rows and applying to held-out rows keeps test information out of models.
-The fit reads the data twice: one pass counts every (column, value) pair, from which
+The fit reads its input twice: one pass counts every (column, value) pair, from which
 NULL shares, lower medians, modes and codes all follow; a second pass takes the moments
 of the filled measures. Only per-column state reaches the driver.
 """
@@ -152,6 +152,8 @@ def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
                     columns: Sequence[str] | None = None) -> PreparationState:
     """Learn preparation state from ``df`` (curated labelled exams, one per key).
 
+    ``df`` is read twice; give a stored table where it is costly to compute.
+
     With ``columns`` only these are read and fitted, however many of their values are
     missing; a column without any value is an error. Without it, all candidates are fitted
     under the rules for a model-ready table:
@@ -166,7 +168,7 @@ def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
     dtypes = dict(df.dtypes)
     cands = [c for c in columns or spec.candidates if c in dtypes]
     numeric = [c for c in cands if dtypes[c] not in ("string", "boolean")]
-    data = df.select(*cands).persist(StorageLevel.MEMORY_AND_DISK)
+    data = df.select(*cands)
     hist = value_counts(data, cands).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = hist.groupBy("column_name").agg(
@@ -229,4 +231,3 @@ def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
         return state
     finally:
         hist.unpersist()
-        data.unpersist()

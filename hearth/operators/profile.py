@@ -102,9 +102,8 @@ def lower_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def medians_from_histogram(hist: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Lower medians from a (column_name, value, count) histogram without NULL values."""
-    hist = hist.persist()
     cum = grouped_running_totals(hist, ["column_name"], [F.col("value").asc()], ["count"])
-    totals = hist.groupBy("column_name").agg(F.sum("count").alias("non_null"))
+    totals = cum.groupBy("column_name").agg(F.max("count_cum").alias("non_null"))
     med = (cum.join(totals, "column_name").where(F.col("count_cum") * 2 >= F.col("non_null"))
            .groupBy("column_name").agg(F.min("value").alias("median")))
     names = _names_frame(hist, cols)

@@ -20,15 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.hashing import keyed_bucket
-from hearth.functions.cleaning import norm_upper
 from hearth.operators import models as M
 from hearth.operators.metrics import confusion_counts, risk_tiles, roc_auc, roc_curve
 from hearth.operators.prepare import PreparationState, fit_preparation
 from hearth.operators.splits import keyed_split
-from hearth.plans.loading import curated
+from hearth.plans.loading import curated, curated_labelled
 from hearth.plans.preparation import LABELLED_INPUT, prepared
 from hearth.session import input_key, job_dir, output_root
-from hearth.sources.sinks import write_table
+from hearth.sources.sinks import stored, write_table
 from hearth.spec import EXAMS
 
 FEATURES = list(EXAMS.features)
@@ -39,8 +38,7 @@ MULTICLASS = ("decision_tree_multiclass", "random_forest_multiclass")
 
 def keyed_train_test_split(spark: SparkSession, base: str) -> DataFrame:
     """Every labelled exam with its hash bucket and 'train' / 'test' side."""
-    labelled = curated(spark, base).where(F.col("num").isNotNull()).select("exam_id")
-    return keyed_split(labelled, "exam_id")
+    return keyed_split(curated_labelled(spark, base, ["exam_id"]), "exam_id")
 
 
 @dataclass
@@ -61,7 +59,7 @@ def split_data(spark: SparkSession, base: str) -> SplitData:
     The three prepared sides are persisted because every model reads them several
     times; callers release them with ``SplitData.release``.
     """
-    cur = curated(spark, base).select(*LABELLED_INPUT)
+    cur = stored(curated(spark, base, LABELLED_INPUT), "exams")
     lab = keyed_split(cur.where(F.col("num").isNotNull()), "exam_id")
     train_raw = lab.where(F.col("split") == "train").drop("bucket", "split")
     state = fit_preparation(train_raw, EXAMS)
@@ -154,19 +152,20 @@ def fit_forest_severity(spark: SparkSession, base: str) -> DataFrame:
     return _fit_and_score(spark, base, "random_forest_multiclass")
 
 
-def _test_scores(spark, base, name) -> DataFrame:
-    """Held-out scores of a saved model, training it first when none is saved."""
+def _test_scores(spark, base, name, keep=()) -> DataFrame:
+    """Held-out scores of a saved model, training it first when none is saved.
+
+    ``keep`` names exam columns to carry along."""
     loaded = load_model(spark, base, name)
     if loaded is None:
         _fit_and_score(spark, base, name)
         loaded = load_model(spark, base, name)
     model, state = loaded
-    cur = curated(spark, base).select(*LABELLED_INPUT)
-    lab = keyed_split(cur.where(F.col("num").isNotNull()), "exam_id")
-    test = state.apply(lab.where(F.col("split") == "test").drop("bucket", "split"))
+    lab = keyed_split(curated_labelled(spark, base, [*LABELLED_INPUT, *keep]), "exam_id")
+    test = state.apply(lab.where(F.col("split") == "test").drop("bucket", "split"), keep=tuple(keep))
     if name in BINARY:
-        return M.binary_scores(model, test, ["exam_id", "target"])
-    return M.multiclass_scores(model, test, ["exam_id", "num"])
+        return M.binary_scores(model, test, ["exam_id", "target", *keep])
+    return M.multiclass_scores(model, test, ["exam_id", "num", *keep])
 
 
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
@@ -216,7 +215,7 @@ def score_unlabelled_exams(spark: SparkSession, base: str) -> DataFrame:
         fit_logistic_disease(spark, base)
         loaded = load_model(spark, base, "logistic_regression")
     model, state = loaded
-    cur = curated(spark, base).select(*LABELLED_INPUT)
+    cur = curated(spark, base, LABELLED_INPUT)
     unlabelled = state.apply(cur.where(F.col("num").isNull()))
     scores = M.binary_scores(model, unlabelled, ["exam_id"])
     out = job_dir(spark, "score_unlabelled_exams")
@@ -239,33 +238,27 @@ def severity_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
 def risk_decile_lift(spark: SparkSession, base: str) -> DataFrame:
     """Observed disease rate per tenth of held-out exams ranked by logistic risk."""
     scores = _test_scores(spark, base, "logistic_regression")
-    scores = scores.persist(StorageLevel.MEMORY_AND_DISK)
-    return risk_tiles(scores, "probability", "exam_id", "target", 10)
+    return risk_tiles(stored(scores, "test_scores"), "probability", "exam_id", "target", 10)
 
 
 def per_site_model_auc(spark: SparkSession, base: str) -> DataFrame:
     """The logistic model's held-out AUC at each reporting site."""
-    scores = _test_scores(spark, base, "logistic_regression")
-    site = curated(spark, base).select("exam_id", norm_upper("site_code").alias("site_code"))
-    joined = scores.join(site, "exam_id")
-    return roc_auc(joined, "probability", "target", ["site_code"]).select(
+    scores = _test_scores(spark, base, "logistic_regression", keep=["site_code"])
+    return roc_auc(scores, "probability", "target", ["site_code"]).select(
         "site_code", F.col("n").alias("test_rows"), "positives", "auc")
 
 
 def majority_class_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Accuracy of always predicting the commonest training grade (ties to the lowest)."""
-    split = keyed_train_test_split(spark, base)
-    cur = curated(spark, base).where(F.col("num").isNotNull()).select("exam_id", "num")
-    lab = cur.join(split.select("exam_id", "split"), "exam_id")
-    train_counts = lab.where(F.col("split") == "train").groupBy("num").count().collect()
-    ranked = sorted(((r["num"], r["count"]) for r in train_counts), key=lambda t: (-t[1], t[0]))
-    majority = ranked[0][0] if ranked else None
-    agg = lab.agg(F.count_if(F.col("split") == "train").alias("train_rows"),
-                  F.count_if(F.col("split") == "test").alias("test_rows"),
-                  F.avg(F.when(F.col("split") == "test",
-                               (F.col("num") == F.lit(majority)).cast("double"))).alias("accuracy"))
-    return agg.select(F.lit(majority).cast("int").alias("majority_num"), "train_rows",
-                      "test_rows", "accuracy")
+    split = keyed_split(curated_labelled(spark, base, ["exam_id", "num"]), "exam_id")
+    counts = {(r["split"], r["num"]): r["count"] for r in split.groupBy("split", "num").count().collect()}
+    of = lambda side: {num: n for (s, num), n in counts.items() if s == side}
+    train, test = of("train"), of("test")
+    majority = min(train, key=lambda num: (-train[num], num), default=None)
+    test_rows = sum(test.values())
+    accuracy = test.get(majority, 0) / test_rows if test_rows and train else None
+    return spark.createDataFrame([(majority, sum(train.values()), test_rows, accuracy)],
+                                 "majority_num int, train_rows long, test_rows long, accuracy double")
 
 
 def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
@@ -280,9 +273,7 @@ def feature_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def unit_variance_features(spark: SparkSession, base: str) -> DataFrame:
     """Feature arrays divided element-wise by the training rows' sample deviations."""
-    vectors = feature_vectors(spark, base)
-    split = keyed_train_test_split(spark, base).select("exam_id", "split")
-    data = vectors.join(split, "exam_id").persist(StorageLevel.MEMORY_AND_DISK)
+    data = keyed_split(feature_vectors(spark, base), "exam_id")
     train = data.where(F.col("split") == "train")
     row = train.agg(*[F.stddev_samp(F.col("features")[i]).alias(f"s{i}")
                       for i in range(len(FEATURES))]).collect()[0]

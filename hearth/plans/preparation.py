@@ -17,7 +17,7 @@ from hearth.operators.prepare import PreparationError, PreparationState, fit_pre
 from hearth.operators.splits import keyed_split
 from hearth.plans.loading import curated, curated_labelled
 from hearth.session import job_dir
-from hearth.sources.sinks import write_table
+from hearth.sources.sinks import stored, write_table
 from hearth.spec import AGE_BAND_LABELS, AGE_Z_CUTS, CHOL_BAND_LABELS, CHOL_Z_CUTS, EXAMS
 
 LABELLED_INPUT = ["exam_id", *EXAMS.candidates, "num"]
@@ -29,7 +29,7 @@ def labelled_input(spark: SparkSession, base: str) -> DataFrame:
 
 def fitted_state(spark: SparkSession, base: str) -> tuple[DataFrame, PreparationState]:
     """Curated labelled exams and the preparation state fitted on all of them."""
-    data = labelled_input(spark, base)
+    data = stored(labelled_input(spark, base), "labelled_exams")
     return data, fit_preparation(data, EXAMS)
 
 
@@ -76,7 +76,7 @@ def filled_columns(spark: SparkSession, base: str, columns: Sequence[str]
     """Labelled exams with their grade and ``columns``, and the state that fills those.
 
     Only these columns are read; how many values others miss makes no difference."""
-    data = curated_labelled(spark, base, ["exam_id", *columns, "num"])
+    data = stored(curated_labelled(spark, base, ["exam_id", *columns, "num"]), "labelled_exams")
     return data, fit_preparation(data, EXAMS, columns=columns)
 
 
@@ -126,7 +126,7 @@ def band_cholesterol_zscore(spark: SparkSession, base: str) -> DataFrame:
 
 def prepare_unseen_exams(spark: SparkSession, base: str) -> DataFrame:
     """Test and unlabelled exams prepared with state fitted on training exams only."""
-    cur = curated(spark, base).select(*LABELLED_INPUT)
+    cur = stored(curated(spark, base, LABELLED_INPUT), "exams")
     split = keyed_split(cur.where(F.col("num").isNotNull()), "exam_id")
     train = split.where(F.col("split") == "train").drop("bucket", "split")
     state = fit_preparation(train, EXAMS)

@@ -44,14 +44,14 @@ def category_value_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def category_modes(spark: SparkSession, base: str) -> DataFrame:
     """Most frequent curated value of each category column (the fill value)."""
-    return profile.column_modes(curated_labelled(spark, base), list(EXAMS.categories))
+    return profile.column_modes(curated_labelled(spark, base, EXAMS.categories), list(EXAMS.categories))
 
 
 def measure_medians_exact(spark: SparkSession, base: str) -> DataFrame:
     """Exact lower median of each curated reading."""
-    return profile.lower_medians(curated_labelled(spark, base), list(EXAMS.measures))
+    return profile.lower_medians(curated_labelled(spark, base, EXAMS.measures), list(EXAMS.measures))
 
 
 def measure_medians_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median of each curated reading, within 1% rank error."""
-    return profile.approx_medians(curated_labelled(spark, base), list(EXAMS.measures))
+    return profile.approx_medians(curated_labelled(spark, base, EXAMS.measures), list(EXAMS.measures))

@@ -51,18 +51,17 @@ def site_quality_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """One line per site: deliveries, exams, unlabelled exams, exact share of exams
     missing cholesterol, values flagged by range validation and late exams."""
     raw = exams(spark, base)
-    per_exam = raw.groupBy("exam_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in raw.columns if c not in ("exam_id", "remarks")])
     lo, hi = EXAMS.label_range
     c_lo, c_hi = EXAMS.ranges["chol"]
     chol = F.col("chol")
-    rows = per_exam.select(
-        norm_upper("site_code").alias("site_code"), "copies",
+    # Copies of an exam have equal flags, so the flags are grouped instead of the readings.
+    rows = raw.groupBy(
+        "exam_id", norm_upper("site_code").alias("site_code"),
         (~F.coalesce(F.col("num").between(lo, hi), F.lit(False))).alias("unlabelled"),
         (chol.isNull() | (chol == 0) | ~chol.between(c_lo, c_hi)).alias("chol_missing"),
-        violation_count(per_exam.drop("copies"), EXAMS).alias("flags"),
-        later_than_days("exam_time", "received_at", LATE_DAYS).alias("late"))
+        violation_count(raw, EXAMS).alias("flags"),
+        later_than_days("exam_time", "received_at", LATE_DAYS).alias("late")).agg(
+        F.count(F.lit(1)).alias("copies"))
     agg = rows.groupBy("site_code").agg(
         F.sum("copies").alias("deliveries"), F.count(F.lit(1)).alias("exams"),
         F.count_if("unlabelled").alias("unlabelled_exams"),
@@ -97,7 +96,7 @@ def approx_measure_deciles_by_site(spark: SparkSession, base: str) -> DataFrame:
 
     One aggregation over (site, column) with mergeable quantile sketches: a site that
     holds a third of all exams is summarised by bounded sketches per task."""
-    cur = curated(spark, base).select("site_code", *EXAMS.measures)
+    cur = curated(spark, base, ["site_code", *EXAMS.measures])
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
                for c in EXAMS.measures]
     long = cur.select("site_code", F.inline(F.array(*entries))).where(F.col("value").isNotNull())
@@ -113,7 +112,7 @@ def approx_measure_deciles_by_site(spark: SparkSession, base: str) -> DataFrame:
 def patient_exam_history(spark: SparkSession, base: str) -> DataFrame:
     """Per patient: exams, first and last exam time, distinct sites, labelled exams,
     worst grade, grade of the latest labelled exam and whether any exam showed disease."""
-    cur = curated(spark, base).select("exam_id", "patient_id", "site_code", "exam_time", "num")
+    cur = curated(spark, base, ["exam_id", "patient_id", "site_code", "exam_time", "num"])
     num = F.col("num")
     latest_key = F.when(num.isNotNull(), F.struct("exam_time", "exam_id"))
     return cur.groupBy("patient_id").agg(

@@ -13,7 +13,7 @@ from hearth.plans.loading import code_labels, curated, curated_labelled, sites
 from hearth.plans.preparation import filled_columns, fitted_state
 from hearth.session import job_dir
 from hearth.sources.sinks import write_table
-from hearth.sources.tables import register_view
+from hearth.sources.tables import register_view, run_sql
 from hearth.spec import (AGE_BAND_LABELS, AGE_YEAR_CUTS, CHOL_BAND_LABELS, CHOL_Z_CUTS,
                          EXAMS)
 
@@ -68,9 +68,13 @@ def cholesterol_band_report(prep: DataFrame) -> DataFrame:
     return rates.orderBy(F.desc("disease_ratio_percent"), F.asc("chol_group"))
 
 
+TOP_CHOLESTEROL = """
+SELECT exam_id, sex_text AS gender, chol FROM {exams} ORDER BY chol DESC, exam_id LIMIT :k
+"""
+
+
 def top_cholesterol_report(prep: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(prep.select("exam_id", F.col("sex_text").alias("gender"), "chol"),
-                 [F.desc("chol"), F.asc("exam_id")], k)
+    return run_sql(prep.sparkSession, TOP_CHOLESTEROL, {"exams": prep}, k=k)
 
 
 def mean_pressure_report(prep: DataFrame, cp_labels: DataFrame) -> DataFrame:
@@ -184,7 +188,7 @@ def mean_measures_by_severity(spark: SparkSession, base: str) -> DataFrame:
 
 def severity_distribution_by_site(spark: SparkSession, base: str) -> DataFrame:
     """Share of each severity grade (and of unlabelled exams) within each site."""
-    counts = (curated(spark, base).groupBy("site_code", "num")
+    counts = (curated(spark, base, ["exam_id", "site_code", "num"]).groupBy("site_code", "num")
               .agg(F.count(F.lit(1)).alias("exams")))
     totals = counts.groupBy("site_code").agg(F.sum("exams").alias("_site_total"))
     return (counts.join(totals, "site_code")
@@ -216,16 +220,15 @@ def disease_rate_by_region(spark: SparkSession, base: str) -> DataFrame:
 
 def decode_category_labels(spark: SparkSession, base: str) -> DataFrame:
     """Display labels for each curated exam's category values from the label table."""
-    cur = curated(spark, base)
+    columns = ["sex", "cp", "fbs", "restecg", "exang", "slope", "thal"]
     labels = code_labels(spark, base).select(
         F.lower(F.trim("field")).alias("field"), F.lower(F.trim("code")).alias("code"),
         "label")
-    out = cur.select("exam_id", "sex", "cp", "fbs", "restecg", "exang", "slope", "thal")
-    for c in ["sex", "cp", "fbs", "restecg", "exang", "slope", "thal"]:
+    out = curated(spark, base, ["exam_id", *columns])
+    for c in columns:
         field_labels = labels.where(F.col("field") == c)
         out = attach_labels(out, F.lower(F.col(c).cast("string")), field_labels, f"{c}_label")
-    return out.select("exam_id", *[f"{c}_label" for c in
-                                   ["sex", "cp", "fbs", "restecg", "exang", "slope", "thal"]])
+    return out.select("exam_id", *[f"{c}_label" for c in columns])
 
 
 REPORT_VIEW = "prepared_exams"

@@ -9,6 +9,7 @@ from hearth.operators.metrics import roc_auc
 from hearth.operators.stats import correlation_matrix, histograms, kernel_density, outlier_flags
 from hearth.plans.loading import curated, curated_labelled
 from hearth.plans.preparation import prepared
+from hearth.sources.sinks import stored
 from hearth.spec import EXAMS
 
 
@@ -29,7 +30,7 @@ def measure_kernel_density(spark: SparkSession, base: str) -> DataFrame:
 
 def measure_outlier_flags(spark: SparkSession, base: str) -> DataFrame:
     """Curated readings more than three standard deviations from their column mean."""
-    cur = curated(spark, base).select("exam_id", *EXAMS.measures)
+    cur = stored(curated(spark, base, ["exam_id", *EXAMS.measures]), "exams")
     return outlier_flags(cur, "exam_id", list(EXAMS.measures), 3.0)
 
 

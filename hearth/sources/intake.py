@@ -36,7 +36,9 @@ def clean_line(c) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Fields split on commas outside quotes, each trimmed and stripped of quotes."""
-    parts = F.split(text, SPLIT_OUTSIDE_QUOTES, -1)
+    # The pattern looks ahead to the end of the line at each comma: only quotes need that.
+    parts = F.when(F.contains(text, F.lit('"')), F.split(text, SPLIT_OUTSIDE_QUOTES, -1)).otherwise(
+        F.split(text, ",", -1))
     return F.transform(parts, lambda f: F.trim(F.regexp_replace(F.trim(f), '^"|"$', "")))
 
 

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hearth.session import job_dir
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: Sequence[str] | None = None) -> str:
@@ -19,3 +21,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` in the session's output folder and return the written table.
+
+    Steps that use it several times read its columns from files instead of deduplicating
+    the feed again, and an executor's loss costs only the tasks it was running.
+    """
+    path = write_table(df, job_dir(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)

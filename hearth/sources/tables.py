@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +40,10 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def run_sql(spark: SparkSession, text: str, **args) -> DataFrame:
-    """Run SQL against the session's views."""
-    return spark.sql(text, args or None)
+def run_sql(spark: SparkSession, text: str, frames: Mapping[str, DataFrame] | None = None,
+            **args) -> DataFrame:
+    """Run SQL against the session's views and ``frames``.
+
+    The text names frames in braces (``{exams}``) and values with a colon (``:k``).
+    """
+    return spark.sql(text, args or None, **(frames or {}))
