@@ -31,6 +31,8 @@ PASSAGE_WORDS = 50
 HASHES, ENOUGH = 3, 2
 #: Common runs in per cent of all runs of both passages.
 PERCENT = 80
+#: Words by which a passage may shift against its copy before it counts as another passage.
+DRIFT = 12
 #: Bytes of text hashed at once.
 STEP = 4 << 20
 
@@ -128,38 +130,82 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["body", "first", "end", "runs"])
 
 
+def _bands(own: np.ndarray, other: np.ndarray, least: int) -> list[int]:
+    """Where bands of ``2 * DRIFT`` diagonals begin that hold at least ``least`` equal runs.
+
+    Equal runs at ``i`` and ``j`` lie on diagonal ``j - i``; every place of a run counts. Bands
+    overlap by half, so that a passage which drifts by up to ``DRIFT`` words lies in one.
+    """
+    order = np.argsort(other, kind="stable")
+    low = np.searchsorted(other[order], own)
+    n = np.searchsorted(other[order], own, "right") - low
+    counts = np.zeros((len(own) + len(other)) // DRIFT + 2, np.int64)
+    upto, k = np.cumsum(n), 0
+    while k < len(own):
+        # Texts that repeat a few words have very many equal runs; they are counted in parts.
+        end = max(k + 1, int(np.searchsorted(upto, upto[k] - n[k] + (1 << 20), "right")))
+        size = n[k:end]
+        place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - low[k:end], size)
+        diagonal = order[place] - np.repeat(np.arange(k, end), size) + len(own)
+        counts += np.bincount(diagonal // DRIFT, minlength=len(counts))
+        k = end
+    both = counts + np.r_[counts[1:], 0]
+    # Bands whose runs all lie in a neighbour as well are left out.
+    chosen = (both >= least) & (counts > 0) & ((np.r_[counts[1:], 0] > 0) | (np.r_[0, counts[:-1]] == 0))
+    return (np.flatnonzero(chosen) * DRIFT - len(own)).tolist()
+
+
+def _places(own: np.ndarray, other: np.ndarray, band: int) -> np.ndarray:
+    """Where each run of ``own`` stands in ``other`` within a band, or -1; full diagonals first."""
+    padded = np.arange(len(own))[:, None] + np.arange(band, band + 2 * DRIFT)
+    equal = (other[np.clip(padded, 0, len(other) - 1)] == own[:, None]) & (padded >= 0) & (padded < len(other))
+    order = np.argsort(-equal.sum(0), kind="stable")
+    best = order[equal[:, order].argmax(1)]
+    return np.where(equal.any(1), np.arange(len(own)) + band + best, -1)
+
+
 def shared_stretches(own: np.ndarray, other: np.ndarray, width: int,
                      percent: int = PERCENT) -> list[tuple[int, int, int, int]]:
     """Stretches (first, end, other first, other end) of runs that both spans share.
 
     They are the longest that share ``percent`` per cent of their runs and have ``width`` runs.
+    Each follows its own diagonals, so passages may stand in any order and far apart.
     """
-    order = np.argsort(other, kind="stable")
-    at = np.minimum(np.searchsorted(other[order], own), len(other) - 1)
-    place = np.where(other[order][at] == own, order[at], -1)
-    out, todo = [], [(0, len(own))]
-    while todo:
-        low, high = todo.pop()
-        if high - low < width:
-            continue
-        # The longest stretch in which at least nine tenths of the runs are shared.
-        total = np.r_[0, np.cumsum(np.where(place[low:high] >= 0, 10, 0) - 9)]
-        least, most = np.minimum.accumulate(total), np.maximum.accumulate(total[::-1])[::-1]
-        ends = np.searchsorted(-most, -least, "right") - 1
-        first = int(np.argmax(ends - np.arange(len(ends))))
-        end = int(ends[first])
-        if end - first < width:
-            continue
-        within = np.flatnonzero(place[low + first:low + end] >= 0)
-        first, end = low + first + int(within[0]), low + first + int(within[-1]) + 1
-        met = place[first:end][place[first:end] >= 0]
-        a, b = int(met.min()), int(met.max()) + 1
-        mine, theirs = np.unique(own[first:end]), np.unique(other[a:b])
-        shared = len(np.intersect1d(mine, theirs, assume_unique=True))
-        if 100 * shared >= percent * (len(mine) + len(theirs) - shared):
-            out.append((first, end, a, b))
-        todo += [(low, first), (end, high)]
-    return sorted(out)
+    out = []
+    for band in _bands(own, other, width * percent // 100):
+        # The part of the span that the band crosses.
+        begin = max(0, -band - 2 * DRIFT)
+        part = own[begin:max(begin, min(len(own), len(other) - band))]
+        place = _places(part, other, band + begin)
+        todo = [(0, len(part), percent)]
+        while todo:
+            low, high, share = todo.pop()
+            if high - low < width:
+                continue
+            # The longest stretch in which at least this share of the runs is equal.
+            total = np.r_[0, np.cumsum(np.where(place[low:high] >= 0, 100, 0) - share)]
+            least, most = np.minimum.accumulate(total), np.maximum.accumulate(total[::-1])[::-1]
+            ends = np.searchsorted(-most, -least, "right") - 1
+            first = int(np.argmax(ends - np.arange(len(ends))))
+            end = int(ends[first])
+            if end - first >= width:
+                within = np.flatnonzero(place[low + first:low + end] >= 0)
+                first, end = low + first + int(within[0]), low + first + int(within[-1]) + 1
+                met = place[first:end][place[first:end] >= 0]
+                a, b = int(met.min()), int(met.max()) + 1
+                mine, theirs = np.unique(part[first:end]), np.unique(other[a:b])
+                shared = len(np.intersect1d(mine, theirs, assume_unique=True))
+                if end - first >= width and 100 * shared >= percent * (len(mine) + len(theirs) - shared):
+                    out.append((begin + first, begin + end, a, b))
+                    todo += [(low, first, percent), (end, high, percent)]
+                    continue
+            if share < 100:
+                todo.append((low, high, min(100, share + 5)))
+    kept: list[tuple[int, int, int, int]] = []
+    for s in sorted(set(out), key=lambda s: (s[0] - s[1], s)):
+        if not any(k[0] <= s[0] and s[1] <= k[1] for k in kept):
+            kept.append(s)
+    return sorted(kept)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,12 @@
 import hashlib
 import random
 
+import numpy as np
 from hearth.llm.components import components
 from hearth.llm.decontamination import drop_holders, find_items
 from hearth.llm.fingerprints import compare_edited, fingerprints, likeness
 from hearth.llm.near_duplicates import keep_representatives, near_duplicate_groups
-from hearth.llm.repeated_passages import repeated_passages
+from hearth.llm.repeated_passages import repeated_passages, shared_stretches
 from pyspark.sql import functions as F
 from tests.llm.rows import documents, odd_documents, sentence
 
@@ -87,6 +88,21 @@ def test_shared_passages_are_found_and_others_are_not(spark):
             assert passage in cut(r.other_id, r.other_first_word, r.other_end_word) + " "
 
 
+def test_passages_apart_swapped_or_with_a_repeated_phrase_are_found():
+    rng = np.random.default_rng(3)
+    new = lambda n: rng.integers(1, 1 << 62, n).astype(np.uint64)
+    one, two = new(56), new(56)
+    both = np.r_[one, two]
+    ranges = lambda own, other: [s[:2] for s in shared_stretches(own, other, 46)]
+    assert ranges(np.r_[one, new(200), two], both) == [(0, 56), (256, 312)]
+    assert ranges(both, np.r_[one, new(200), two]) == [(0, 56), (56, 112)]
+    assert ranges(np.r_[two, one], both) == [(0, 56), (56, 112)]
+    assert shared_stretches(one, np.r_[one[20:22], new(300), one], 46) == [(0, 56, 302, 358)]
+    # A text that repeats one word has very many equal runs.
+    assert ranges(np.ones(3000, np.uint64), np.ones(3001, np.uint64)) == [(0, 3000)]
+    assert ranges(new(300), new(300)) == []
+
+
 def test_passages_of_odd_and_empty_tables(spark):
     docs, _ = odd_documents(spark)
     found = {(r.doc_id, r.other_id) for r in repeated_passages(docs).collect()}
