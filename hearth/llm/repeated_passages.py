@@ -2,11 +2,14 @@
 
 For one hash function, all passages around a word run that holds the smallest hash share a
 signature. A Cartesian tree over the hashes lists them as compact windows: the span in which
-that hash is the smallest. Only windows as long as a passage must be are built. Windows of two
-documents with one signature may hold a shared passage; Spark joins them by signature, always
-with one document that stands for all that have it, so that a passage in a third of all
-documents adds one pair for each of them. Where the windows that enough hash functions find
-overlap by a passage's length, the spans are compared word run by word run.
+that hash is the smallest. Only windows as long as a passage must be are built. Where
+windows of several hash functions cover one passage, their signatures together make a key.
+Spark joins documents by key, always with one document that stands for all that have it, so
+that a passage in a third of all documents adds a few pairs for each of them. Their spans are
+then compared word run by word run.
+
+Spans with a common key also show every passage that is equal word for word: all that have the
+same ``PASSAGE_WORDS`` words anywhere in them meet by the hash of these words.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.llm.storage import settle
@@ -74,8 +77,9 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = pa.array(np.diff(bounds).astype(np.int32))
         none = pa.nulls(len(sizes), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, pa.nulls(len(sizes), pa.int32()), batch["body"], pa.array(np.zeros(len(sizes), np.int32)),
-             sizes], ["signature", "hash", "body", "first", "end"])
+            [none, pa.nulls(len(sizes), pa.int32()), batch["body"],
+             *[pa.array(np.zeros(len(sizes), np.int32))] * 2, sizes],
+            ["signature", "hash", "body", "first", "place", "end"])
         for k in range(HASHES):
             values = mix(runs ^ mix(np.array([k + 1], U64)))
             # Every other span lies between texts and is too short to count.
@@ -85,37 +89,41 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values[found[:, 1]].view(np.int64)),
                  pa.array(np.full(len(found), k, np.int32)), batch["body"].take(pa.array(text)),
-                 *(pa.array(inner[:, c].astype(np.int32)) for c in (0, 2))],
-                ["signature", "hash", "body", "first", "end"])
+                 *(pa.array(inner[:, c].astype(np.int32)) for c in range(3))],
+                ["signature", "hash", "body", "first", "place", "end"])
 
 
-def _agreed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of texts whose windows enough hash functions find in one place."""
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of the spans in which windows of ``ENOUGH`` or more hash functions meet."""
     width = PASSAGE_WORDS - RUN + 1
     for batch in batches:
-        rows = []
+        bodies, out = [], []
         for body, met in zip(batch["body"].to_pylist(), batch["met"]):
-            k, first, end, other, other_first, other_end = (
-                met.values.field(c).to_numpy() for c in range(6))
-            found = np.zeros((len(k), HASHES), bool)
-            for h in range(HASHES):
-                # Windows of one hash function that overlap by less than a passage are skipped.
-                own = np.flatnonzero(k == h)
-                for low in range(0, len(k), 4096):
-                    part = slice(low, low + 4096)
-                    over = (np.minimum(end[part, None], end[own]) - np.maximum(first[part, None], first[own]))
-                    found[part, h] = (over >= width).any(1)
-            chosen = found.sum(1) >= ENOUGH
-            spans: dict[int, list[int]] = {}
-            for o, *own in zip(*(c[chosen].tolist() for c in (other, first, end, other_first, other_end))):
-                known = spans.setdefault(o, own)
-                spans[o] = [f(a, b) for f, a, b in zip((min, max, min, max), known, own)]
-            rows += [(body, o, *v) for o, v in spans.items()]
-        columns = zip(*rows) if rows else [()] * 6
-        kinds = pa.int64(), pa.int64(), *[pa.int32()] * 4
+            k, signature, first, place, end = (met.values.field(c).to_numpy() for c in range(5))
+            signature = mix(signature.view(U64) ^ mix(k.astype(U64) + U64(1)))
+            own = k, signature, first, place, place, end
+            for functions in range(2, HASHES + 1):
+                grown = []
+                step = max(1, (1 << 22) // len(k))
+                for at in range(0, len(own[0]), step):
+                    last, key, low, least, most, high = (c[at:at + step, None] for c in own)
+                    low, high = np.maximum(low, first), np.minimum(high, end)
+                    least, most = np.minimum(least, place), np.maximum(most, place)
+                    # Some passage lies in both windows and holds the smallest runs of both.
+                    x, y = np.nonzero((last < k) & (high - low >= width) & (low <= least) & (most < high))
+                    grown.append((k[y], mix(key[x, 0] * U64(3) + signature[y]), *(
+                        c[x, y] for c in (low, least, most, high))))
+                own = tuple(np.concatenate(c) for c in zip(*grown))
+                if not len(own[0]):
+                    break
+                if functions >= ENOUGH:
+                    bodies.append(np.full(len(own[0]), body, np.int64))
+                    out.append((own[1].view(np.int64), own[2], own[5]))
+        columns = [np.concatenate(c) for c in zip(*out)] if out else [()] * 3
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, kinds)],
-            ["body", "other_body", "first", "end", "other_first", "other_end"])
+            [pa.array(np.concatenate(bodies) if bodies else (), pa.int64()),
+             *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32())))],
+            ["body", "key", "first", "end"])
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +138,49 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["body", "first", "end", "runs"])
 
 
+def _equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash of each ``PASSAGE_WORDS`` words of the spans, and where they begin."""
+    for batch in batches:
+        done: dict[int, list[tuple[int, int]]] = {}
+        bodies, keys, places = [], [], []
+        for body, first, runs in zip(*(batch[c].to_pylist() for c in ("body", "first", "runs"))):
+            runs = np.frombuffer(runs, U64)
+            n = len(runs) - PASSAGE_WORDS + RUN
+            new = np.ones(max(0, n), bool)
+            for a, b in done.setdefault(body, []):
+                new[max(0, a - first):max(0, b - first)] = False
+            if not new.any():
+                continue
+            done[body].append((first, first + n))
+            key = np.zeros(n, U64)
+            for k in range(0, PASSAGE_WORDS, RUN):
+                key = (key + runs[k:k + n]) * U64(0x9E3779B97F4A7C15)
+            keys.append(mix(key[new]).view(np.int64))
+            places.append(first + np.flatnonzero(new))
+            bodies.append(np.full(len(keys[-1]), body, np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(c) if c else (), pa.int64()) for c in (keys, bodies, places)],
+            ["key", "body", "place"])
+
+
+def _equal_passages(spans: DataFrame) -> DataFrame:
+    """Longest passages of the spans that another text has word for word."""
+    places = spans.select("body", "first", "runs").mapInArrow(_equal, "key bigint, body bigint, place bigint")
+    sources = (places.groupBy("key").agg(F.min(F.struct("body", "place")).alias("other"),
+                                         F.max("body").alias("most")).where("other.body != most"))
+    # Neighbouring places with one distance to the other text are one passage.
+    order = Window.partitionBy("body", "other_body", "distance").orderBy("place")
+    return (places.join(sources, "key").where("body != other.body")
+            .select("body", "place", F.col("other.body").alias("other_body"),
+                    (F.col("other.place") - F.col("place")).alias("distance")).distinct()
+            .withColumn("passage", F.col("place") - F.row_number().over(order))
+            .groupBy("body", "other_body", "distance", "passage")
+            .agg(F.min("place").alias("first_word"), (F.max("place") + PASSAGE_WORDS).alias("end_word"))
+            .select("body", "first_word", "end_word", "other_body",
+                    (F.col("first_word") + F.col("distance")).alias("other_first_word"),
+                    (F.col("end_word") + F.col("distance")).alias("other_end_word")))
+
+
 def _bands(own: np.ndarray, other: np.ndarray, least: int) -> list[int]:
     """Where bands of ``2 * DRIFT`` diagonals begin that hold at least ``least`` equal runs.
 
@@ -236,21 +287,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("body"),
                        text.alias("text"))
     windows = settle(rows.select("body", "text").mapInArrow(
-        _windows, "signature bigint, hash int, body bigint, first int, end int"), "windows")
+        _windows, "signature bigint, hash int, body bigint, first int, place int, end int"), "windows")
     signed = windows.where("signature is not null")
     # Most signatures belong to one text; they go before their windows are moved.
     check = F.hash("body")
     shared = (signed.groupBy("signature").agg(F.min(check).alias("least"), F.max(check).alias("most"))
               .where("least != most").select("signature"))
     signed = settle(signed.join(shared, "signature"), "shared-windows")
-    sources = signed.groupBy("signature").agg(F.min(F.struct("body", "first", "end")).alias("other"))
-    met = (signed.join(sources, "signature").where("body != other.body")
-           .select("body", "hash", "first", "end", F.col("other.body").alias("other_body"),
-                   F.col("other.first").alias("other_first"), F.col("other.end").alias("other_end"))
-           .distinct().groupBy("body").agg(F.collect_list(F.struct(
-               "hash", "first", "end", "other_body", "other_first", "other_end")).alias("met")))
-    pairs = settle(met.mapInArrow(_agreed, "body bigint, other_body bigint, first int, end int, "
-                                           "other_first int, other_end int"), "passage-pairs")
+    met = signed.groupBy("body").agg(F.collect_list(
+        F.struct("hash", "signature", "first", "place", "end")).alias("met"))
+    keys = settle(met.mapInArrow(_keys, "body bigint, key bigint, first int, end int"), "passage-keys")
+    sources = (keys.groupBy("key").agg(F.min(F.struct("body", "first", "end")).alias("other"),
+                                       F.max("body").alias("most")).where("other.body != most"))
+    pairs = settle(keys.join(sources, "key").where("body != other.body")
+                   .groupBy("body", F.col("other.body").alias("other_body"))
+                   .agg(F.min("first").alias("first"), F.max("end").alias("end"),
+                        F.min("other.first").alias("other_first"), F.max("other.end").alias("other_end")),
+                   "passage-pairs")
     others = pairs.select(*[F.col(f"other_{c}").alias(c) for c in ("body", "first", "end")])
     wanted = (pairs.select("body", "first", "end").unionByName(others).distinct()
               .groupBy("body").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
@@ -263,6 +316,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
               .join(theirs, ["other_body", "other_first", "other_end"])
               .mapInArrow(_compare, "body bigint, first_word bigint, end_word bigint, other_body bigint, "
                                     "other_first_word bigint, other_end_word bigint"))
+    shared = settle(shared, "near-passages")
+    near = shared.select(F.col("body").alias("near_body"), F.col("first_word").alias("low"), F.col("end_word").alias("high"))
+    shared = shared.unionByName(_equal_passages(spans).join(
+        near, (F.col("body") == F.col("near_body")) & (F.col("first_word") >= F.col("low"))
+        & (F.col("end_word") <= F.col("high")), "left_anti"))
     ids = rows.groupBy("body").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     named = ids.select("body", F.col("least").alias("doc_id"))
     shared = shared.join(named, "body").join(

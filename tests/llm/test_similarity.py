@@ -103,6 +103,18 @@ def test_passages_apart_swapped_or_with_a_repeated_phrase_are_found():
     assert ranges(new(300), new(300)) == []
 
 
+def test_equal_passages_are_found_among_texts_with_the_same_phrases(spark):
+    rng = random.Random(11)
+    passages = [sentence(rng, 52).split() for _ in range(6)]
+    rows = [(2 * k + j, " ".join([sentence(rng, 40), *p, sentence(rng, 40)]))
+            for k, p in enumerate(passages) for j in range(2)]
+    # Many other texts hold each phrase of the passages, but none of the passages.
+    rows += [(100 + 10 * k + j, " ".join(f"{sentence(rng, 50)} {' '.join(p[a:a + 12])}" for a in range(j, 52, 8)))
+             for k, p in enumerate(passages) for j in range(8)]
+    found = {frozenset((r.doc_id, r.other_id)) for r in repeated_passages(documents(spark, rows)).collect()}
+    assert found == {frozenset((2 * k, 2 * k + 1)) for k in range(6)}
+
+
 def test_passages_of_odd_and_empty_tables(spark):
     docs, _ = odd_documents(spark)
     found = {(r.doc_id, r.other_id) for r in repeated_passages(docs).collect()}
