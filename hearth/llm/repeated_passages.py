@@ -3,7 +3,7 @@
 For one hash function, all passages around a word run that holds the smallest hash share a
 signature. A Cartesian tree over the hashes lists them as compact windows: the span in which
 that hash is the smallest. Only windows as long as a passage must be are built. Where
-windows of several hash functions cover one passage, their signatures together make a key.
+windows of two hash functions cover one passage, their signatures together make a key.
 Spark joins documents by key, always with one document that stands for all that have it, so
 that a passage in a third of all documents adds a few pairs for each of them. Their spans are
 then compared word run by word run.
@@ -29,9 +29,9 @@ from hearth.sources.tables import read_table
 RUN = 5
 #: The shortest passage, in words.
 PASSAGE_WORDS = 50
-#: Hash functions, and how many of them must find a passage. Equal passages are always found,
-#: those that share nine tenths of their runs with a chance of 97 per cent.
-HASHES, ENOUGH = 3, 2
+#: Hash functions, of which two must agree on a passage. They do on all equal passages, and with
+#: a chance of 97 per cent on those that share eight tenths of their runs.
+HASHES = 4
 #: Common runs in per cent of all runs of both passages.
 PERCENT = 80
 #: Words by which a passage may shift against its copy before it counts as another passage.
@@ -94,36 +94,36 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of the spans in which windows of ``ENOUGH`` or more hash functions meet."""
+    """Keys of the spans in which windows of two hash functions meet."""
     width = PASSAGE_WORDS - RUN + 1
     for batch in batches:
-        bodies, out = [], []
-        for body, met in zip(batch["body"].to_pylist(), batch["met"]):
-            k, signature, first, place, end = (met.values.field(c).to_numpy() for c in range(5))
-            signature = mix(signature.view(U64) ^ mix(k.astype(U64) + U64(1)))
-            own = k, signature, first, place, place, end
-            for functions in range(2, HASHES + 1):
-                grown = []
-                step = max(1, (1 << 22) // len(k))
-                for at in range(0, len(own[0]), step):
-                    last, key, low, least, most, high = (c[at:at + step, None] for c in own)
-                    low, high = np.maximum(low, first), np.minimum(high, end)
-                    least, most = np.minimum(least, place), np.maximum(most, place)
-                    # Some passage lies in both windows and holds the smallest runs of both.
-                    x, y = np.nonzero((last < k) & (high - low >= width) & (low <= least) & (most < high))
-                    grown.append((k[y], mix(key[x, 0] * U64(3) + signature[y]), *(
-                        c[x, y] for c in (low, least, most, high))))
-                own = tuple(np.concatenate(c) for c in zip(*grown))
-                if not len(own[0]):
-                    break
-                if functions >= ENOUGH:
-                    bodies.append(np.full(len(own[0]), body, np.int64))
-                    out.append((own[1].view(np.int64), own[2], own[5]))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [()] * 3
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(bodies) if bodies else (), pa.int64()),
-             *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32())))],
-            ["body", "key", "first", "end"])
+        met = batch["met"]
+        text = np.repeat(np.arange(len(met)), met.value_lengths().to_numpy())
+        k, signature, *places = (met.flatten().field(c).to_numpy() for c in range(5))
+        signature = mix(signature.view(U64) ^ mix(k.astype(U64) + U64(1)))
+        # Texts lie one after the other, far apart.
+        first, place, end = (c + (text << 32) for c in places)
+        order = np.argsort(place)
+        low = np.searchsorted(place[order], first)
+        n = np.searchsorted(place[order], end) - low
+        upto, at = np.cumsum(n), 0
+        while at < len(k):
+            last = max(at + 1, int(np.searchsorted(upto, upto[at] - n[at] + (1 << 20), "right")))
+            size = n[at:last]
+            x = np.repeat(np.arange(at, last), size)
+            y = order[np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - low[at:last], size)]
+            # Some passage lies in both windows and holds the smallest runs of both.
+            some = (k[x] < k[y]) & (first[y] <= place[x]) & (place[x] < end[y])
+            x, y = x[some], y[some]
+            begin, stop = np.maximum(first[x], first[y]), np.minimum(end[x], end[y])
+            some = stop - begin >= width
+            x, y, begin, stop = x[some], y[some], begin[some], stop[some]
+            key = mix(signature[x] * U64(3) + signature[y])
+            yield pa.RecordBatch.from_arrays(
+                [batch["body"].take(pa.array(text[x])), pa.array(key.view(np.int64)),
+                 *(pa.array((c - (text[x] << 32)).astype(np.int32)) for c in (begin, stop))],
+                ["body", "key", "first", "end"])
+            at = last
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -294,7 +294,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared = (signed.groupBy("signature").agg(F.min(check).alias("least"), F.max(check).alias("most"))
               .where("least != most").select("signature"))
     signed = settle(signed.join(shared, "signature"), "shared-windows")
-    met = signed.groupBy("body").agg(F.collect_list(
+    met = signed.groupBy("body").agg(F.collect_set(
         F.struct("hash", "signature", "first", "place", "end")).alias("met"))
     keys = settle(met.mapInArrow(_keys, "body bigint, key bigint, first int, end int"), "passage-keys")
     sources = (keys.groupBy("key").agg(F.min(F.struct("body", "first", "end")).alias("other"),
