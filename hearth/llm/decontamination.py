@@ -6,6 +6,9 @@ Runs that start in the same place of an item and of its edited copy therefore ag
 coordinates. Each repetition compares them on a few random coordinates only, for runs all
 along the items and the documents, so that some run of a copy meets its item. An alignment of
 words then confirms the item and finds where it lies.
+
+Short items, which a walk would soon leave, are cut into one piece more than they may have edits. One piece of
+each copy is then unedited, so that equal pieces find them all.
 """
 
 from __future__ import annotations
@@ -17,18 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.words import U64, by_bytes, mix, words
+from hearth.llm.words import U64, by_bytes, mix, shingles, words
 from hearth.sources.tables import read_table
 
 #: Items that tasks hold at once; a longer list takes several passes over the documents.
 ITEMS_PER_PASS = 5000
-#: Items with fewer words are part of any language and count nowhere.
-LEAST_WORDS = 5
 #: Share of an item's words that may be inserted, dropped or replaced, in per cent.
 EDITS_PERCENT = 20
 REPETITIONS = 4
-#: Runs start at every word of an item and at every STRIDE-th word of a document.
-STRIDE = 2
+#: Items with fewer words are found by pieces. Walks find longer ones, with EDITS_PERCENT of their
+#: words replaced, with a chance above 99 per cent.
+SHORT = 24
 #: Steps of the walk, and how many of them a repetition compares.
 WALK, SAMPLED = 20, 6
 #: Bytes of text searched at once.
@@ -60,70 +62,79 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row.min()), int(row.argmin())
 
 
+class Runs:
+    """Runs of words of items, found by their keys."""
+
+    def __init__(self, keys: np.ndarray, item: np.ndarray, offset: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.item, self.offset = keys[order], item[order], offset[order]
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[keys >> U64(44)] = True
+
+    def meet(self, keys: np.ndarray) -> np.ndarray:
+        """Rows (item, first word of its supposed place, word whose run meets it)."""
+        some = np.flatnonzero(self.seen[keys >> U64(44)])
+        low = np.searchsorted(self.keys, keys[some])
+        n = np.searchsorted(self.keys, keys[some], "right") - low
+        run = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)
+        start = np.repeat(some, n)
+        return np.stack([self.item[run], start - self.offset[run], start], 1)
+
+
 class Index:
-    """Runs of words of a list of items, by what each repetition compares."""
+    """Runs of words of a list of items: pieces of short items, walks along the others."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], percent: int):
         w = words(pa.array([text for _, text in items], pa.string()))
         self.ids = [i for i, _ in items]
         self.items = [w.hashes[a:b] for a, b in zip(w.bounds, w.bounds[1:])]
         sizes = np.diff(w.bounds)
-        self.item = np.repeat(np.arange(len(items)), sizes)
-        self.offset = np.arange(len(w.hashes)) - w.bounds[self.item]
+        item = np.repeat(np.arange(len(items)), sizes)
+        offset = np.arange(len(w.hashes)) - w.bounds[item]
         padded = np.r_[w.hashes, np.zeros(WALK, U64)]
-        self.keys, self.order, self.seen = [], [], []
-        for r in range(REPETITIONS):
-            keys = walk_keys(padded, np.arange(len(w.hashes)), r)
-            order = np.argsort(keys)
-            seen = np.zeros(1 << 20, bool)
-            seen[keys >> U64(44)] = True
-            self.keys.append(keys[order])
-            self.order.append(order)
-            self.seen.append(seen)
-
-    def candidates(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Distinct (item, first word of its supposed place) of the runs that meet."""
+        long = np.flatnonzero(sizes[item] >= SHORT)
+        self.walks = [Runs(walk_keys(padded, long, r), item[long], offset[long])
+                      for r in range(REPETITIONS if len(long) else 0)]
+        # An item that may be edited throughout has pieces of one word.
+        piece = np.maximum(1, sizes // (sizes * percent // 100 + 1))[item]
+        first = (sizes[item] < SHORT) & (offset % piece == 0) & (offset + piece <= sizes[item])
+        self.pieces = {}
+        for size in np.unique(piece[first]).tolist():
+            own = np.flatnonzero(first & (piece == size))
+            self.pieces[size] = Runs(shingles(padded, size)[own], item[own], offset[own])
+
+    def candidates(self, hashes: np.ndarray) -> np.ndarray:
+        """Distinct rows (item, first word of its supposed place, a word in its document)."""
         padded = np.r_[hashes, np.zeros(WALK, U64)]
-        found = []
-        for r in range(REPETITIONS):
-            keys = walk_keys(padded, starts, r)
-            some = np.flatnonzero(self.seen[r][keys >> U64(44)])
-            low = np.searchsorted(self.keys[r], keys[some])
-            n = np.searchsorted(self.keys[r], keys[some], "right") - low
-            run = self.order[r][np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)]
-            found.append(np.stack([self.item[run], np.repeat(starts[some], n) - self.offset[run]], 1))
-        return np.unique(np.concatenate(found), axis=0)
+        starts = np.arange(len(hashes))
+        found = [runs.meet(walk_keys(padded, starts, r)) for r, runs in enumerate(self.walks)]
+        found += [runs.meet(shingles(padded, size)[:len(hashes)]) for size, runs in self.pieces.items()]
+        return np.concatenate(found) if found else np.zeros((0, 3), np.int64)
 
 
 def _matches(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]],
              percent: int) -> Iterator[pa.RecordBatch]:
-    index = Index(items)
+    index = Index(items, percent)
     for batch in by_bytes(batches, "text", STEP):
         w = words(batch["text"])
-        n_words = np.diff(w.bounds)
-        runs = -(-n_words // STRIDE)
-        doc = np.repeat(np.arange(len(runs)), runs)
-        starts = w.bounds[doc] + STRIDE * (np.arange(len(doc)) - np.repeat(np.cumsum(runs) - runs, runs))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        found = index.candidates(w.hashes, starts)
-        # A run can start before its document where an item's beginning is cut off.
-        owner = np.searchsorted(w.bounds, np.maximum(found[:, 1], 0), "right") - 1
-        for (k, first), d in zip(found.tolist(), owner.tolist()):
+        found = index.candidates(w.hashes)
+        found[:, 2] = np.searchsorted(w.bounds, found[:, 2], "right") - 1
+        for k, first, own in np.unique(found, axis=0).tolist():
             item = index.items[k]
             allowed = len(item) * percent // 100
-            for own in {d, min(d + 1, len(n_words) - 1)} if first + len(item) > w.bounds[d + 1] else {d}:
-                known = best.get((own, k))
-                if known and (not known[0] or known[1] <= first - w.bounds[own] <= known[2]):
-                    continue
-                low = max(int(w.bounds[own]), first - allowed)
-                text = w.hashes[low:min(int(w.bounds[own + 1]), first + len(item) + allowed)]
-                if np.isin(item, text).sum() < len(item) - allowed:
-                    continue
-                edits, end = align(item, text)
-                if edits <= allowed and (not known or edits < known[0]):
-                    size = align(item[::-1], text[:end][::-1])[1]
-                    low -= int(w.bounds[own])
-                    best[own, k] = edits, low + end - size, low + end
+            begin, stop = int(w.bounds[own]), int(w.bounds[own + 1])
+            known = best.get((own, k))
+            if known and (not known[0] or known[1] <= first - begin <= known[2]):
+                continue
+            low = max(begin, first - allowed)
+            text = w.hashes[low:min(stop, first + len(item) + allowed)]
+            if np.isin(item, text).sum() < len(item) - allowed:
+                continue
+            edits, end = align(item, text)
+            if edits <= allowed and (not known or edits < known[0]):
+                size = align(item[::-1], text[:end][::-1])[1]
+                best[own, k] = edits, low - begin + end - size, low - begin + end
         rows = [(d, index.ids[k], *v) for (d, k), v in sorted(best.items())]
         d, *columns = (pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 5))
         yield pa.RecordBatch.from_arrays(
@@ -137,12 +148,12 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = EDITS_PERCENT)
     A document holds an item if some run of its words turns into the item with at most
     ``percent`` edits for each hundred of the item's words; case and white space don't count.
     Each row of ``docs`` and item that meet give one row, for the place with the fewest edits;
-    ``body`` is a hash of the text. NULL and blank texts hold and are nothing, and items under
-    ``LEAST_WORDS`` words are left out. Repeated items count once. Empty tables give an empty
+    ``body`` is a hash of the text. NULL and blank texts hold and are nothing. Items of
+    few words must occur word for word. Repeated items count once. Empty tables give an empty
     result; other columns are ignored.
     """
     clean = items.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where(
-        F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"[ \t\n\x0b\f\r]+")) >= LEAST_WORDS).distinct()
+        F.col("text").rlike(r"[^ \t\n\x0b\f\r]")).distinct()
     passes = max(1, -(-clean.count() // ITEMS_PER_PASS))
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("body"),

@@ -130,7 +130,8 @@ def test_benchmark_items_are_found_despite_edits(spark):
     bench = spark.createDataFrame(items, "item_id bigint, text string")
     docs = documents(spark, hidden + clean)
     found = {(r.doc_id, r.item_id) for r in find_items(docs, bench, 25).collect()}
-    assert found <= {(k, k) for k in range(40)} and len(found) >= 38
+    assert (201, 70) in found
+    assert found <= {(k, k) for k in range(40)} | {(201, 70)} and len(found) >= 39
     assert {r.doc_id for r in drop_holders(docs, bench, 25).collect()} == {
         i for i, _ in hidden + clean} - {i for i, _ in found}
     odd, _ = odd_documents(spark)
@@ -138,6 +139,21 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert find_items(odd, bench.limit(0)).count() == 0 and find_items(odd.limit(0), bench).count() == 0
 
 
+def test_short_benchmark_items_are_always_found(spark):
+    rng = random.Random(12)
+    items = [(100 * n + k, sentence(rng, n).split()) for n in range(1, 24) for k in range(10)]
+
+    def change(w):
+        places = rng.sample(range(len(w)), len(w) // 5)
+        return [sentence(rng, 1) if i in places else x for i, x in enumerate(w)]
+
+    hold = lambda w: f"{sentence(rng, 31)} {' '.join(w)} {sentence(rng, 20)}"
+    docs = [(i, hold(w)) for i, w in items] + [(10_000 + i, hold(change(w))) for i, w in items]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in find_items(documents(spark, docs), bench).collect()}
+    assert {(i + d, i) for i, _ in items for d in (0, 10_000)} <= found
+
+
 def test_likeness_estimates_generalised_jaccard_similarity(spark):
     rng = random.Random(10)
     words = sentence(rng, 60).split()
