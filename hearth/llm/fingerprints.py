@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hearth.sources.tables import read_table
 
-SAMPLES = 16
+SAMPLES = 24
 #: Samples that are drawn together.
 TOGETHER = 2
 #: Documents that are handled together; neighbours in id order share a group.
@@ -91,8 +91,8 @@ def fingerprints(rows: DataFrame, keys: Sequence[str], texts: Sequence[str],
 
 def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
     """Share of equal samples, an estimate of generalised Jaccard similarity."""
-    same = sum((F.get(a, F.lit(s)) == F.get(b, F.lit(s))).cast("int") for s in range(samples))
-    return same / float(samples)
+    same = F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda equal: equal)
+    return F.array_size(same) / float(samples)
 
 
 def written(fingerprint: Column) -> Column:
