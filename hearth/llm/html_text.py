@@ -54,6 +54,8 @@ dropdown footer gdpr login masthead menu modal nav navbar navigation newsletter
 notification pagination pager popup promo promoted promotion related replies reply respond search
 share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget
 widgets""".split())
+# Words of names that mark what readers or other pages add; never the main text of a page.
+ADDED_NAMES = frozenset("""comment commentlist comments disqus related replies reply respond""".split())
 # The elements that end when a sibling of the same kind begins.
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -92,14 +94,23 @@ class Page:
         """The elements that hold the article: ``article``, or else the page's main part."""
         marks = ("article", lambda e: e.tag == "article"), ("main", lambda e: e.tag == "main" or (
             "main" in e.names and not e.no_text)), ("body", lambda e: {"article", "body"} <= e.names)
+        wrapped: set[int] = set()
         for _, marked in marks:
             found = {k for k, e in enumerate(self.elements) if k and marked(e)}
             found = {k for k in found if found.isdisjoint(self.above(self.elements[k].parent))}
             apart = {k for k in found
                      if not any(self.elements[x].no_text for x in self.above(k))}
-            if apart or found:
-                return apart or found
-        return set()
+            if apart:
+                return apart
+            wrapped = wrapped or {k for k in found if not any(
+                self.elements[x].names & ADDED_NAMES for x in self.above(k)
+                if self.elements[x].tag not in ("html", "body"))}
+        # A form or an element named after its sidebar may hold the whole page.
+        inside = self._inside(wrapped)
+        within = sum(len(text) for k, text in self.blocks if k in inside)
+        outside = sum(len(text) for k, text in self.blocks
+                      if not any(self.elements[x].no_text for x in self.above(k)))
+        return wrapped if within > outside else set()
 
     def subtrees(self) -> set[int]:
         """Digests of the elements that may be template: those with text, outside articles."""
@@ -171,6 +182,9 @@ def parse(html: str) -> Page:
             close()
         names = frozenset(w.lower() for name in _NAMES.findall(m["attributes"])
                           for w in _WORDS.findall(name)) if m["attributes"] else frozenset()
+        if "main" in names and not any("main" in name.strip("\"'").lower().split()
+                                       for name in _NAMES.findall(m["attributes"])):
+            names -= {"main"}  # part of a longer name, such as main-header
         elements.append(Element(tag, names, stack[-1], []))
         stack.append(len(elements) - 1)
     line.append(html[at:])

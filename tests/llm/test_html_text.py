@@ -13,6 +13,18 @@ def test_article_without_its_surroundings():
     assert page.text(set()) == "A & B\n\nonetwo three four\n\nfive\n\nsix\n\nseven"
 
 
+def test_main_text_without_a_mark_of_its_own():
+    comments = '<div class="comments"><article class="comment">Nice, and much longer!</article></div>'
+    assert parse(PAGE % f"<div><p>Main text</p></div>{comments}").text(set()) == "Main text"
+    assert parse(PAGE % '<div><p>Main text</p></div><article class="comment">Nice!</article>').text(set()) == "Main text"
+    assert parse(PAGE % '<div class="main-header">Top</div><div class="content"><p>Body</p></div>').text(
+        set()) == "Top\n\nBody"
+    assert parse(PAGE % '<div>Top</div><div id="main"><p>Body</p></div>').text(set()) == "Body"
+    # The article counts although what holds it looks like a part without text.
+    assert parse(PAGE % '<form><article><p>Main text</p></article></form>').text(set()) == "Main text"
+    assert parse(PAGE % '<div class="with-sidebar"><article>Main text</article></div>').text(set()) == "Main text"
+
+
 def test_cut_and_wrong_markup_is_read_as_far_as_it_goes():
     assert parse("<article><p>a < b</i></div><p>c &lt; d &am").text(set()) == "a < b\n\nc < d &am"
     assert parse("<article><p>a</p><p cla").text(set()) == "a"
