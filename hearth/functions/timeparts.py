@@ -18,6 +18,21 @@ def utc_month(c) -> Column:
     return F.date_format(shifted, "yyyy-MM")
 
 
+def utc_date(c) -> Column:
+    """The UTC calendar day of a timestamp, as a date."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int"))
+
+
+def quarter_name(day: Column) -> Column:
+    """'YYYY-Qn' of a date's calendar quarter."""
+    return F.format_string("%04d-Q%d", F.year(day), F.quarter(day))
+
+
+def quarter_end_micros(day: Column) -> Column:
+    """The instant a date's quarter ends, in microseconds since 1970 UTC."""
+    return F.unix_date(F.add_months(F.trunc(day, "quarter"), 3)).cast("bigint") * F.lit(MICROS_PER_DAY)
+
+
 def delay_micros(start, end) -> Column:
     """end - start in microseconds."""
     return F.unix_micros(_col(end)) - F.unix_micros(_col(start))

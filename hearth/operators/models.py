@@ -14,6 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -73,6 +74,19 @@ def fit_pipeline(train: DataFrame, estimator, features: Sequence[str], scale: bo
     return Pipeline(stages=stages).fit(train)
 
 
+def nearest_groups(df: DataFrame, features: Sequence[str], groups: int, out: str) -> DataFrame:
+    """Add ``out``, the number of one of ``groups`` groups of rows that lie close together.
+
+    Features count alike: each is divided by its sample standard deviation first. A table with
+    fewer different rows than groups has fewer groups.
+    """
+    model = Pipeline(stages=[
+        assembler(features), unit_variance_scaler(),
+        KMeans(featuresCol="scaled", predictionCol=out, k=groups, maxIter=100, tol=1e-6, initSteps=5, seed=SEED),
+    ]).fit(df)
+    return model.transform(df).drop("features", "scaled")
+
+
 def with_label(df: DataFrame, label: str) -> DataFrame:
     """``label`` as the double column MLlib expects."""
     return df.withColumn("label", F.col(label).cast("double"))

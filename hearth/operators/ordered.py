@@ -87,6 +87,7 @@ def grouped_running_totals(df: DataFrame, groups: Sequence[str], order: Sequence
                           suffix, max_rows_per_task)
     starts = full.groupBy(*groups).agg(
         *[F.min(F.col(v + suffix) - F.col(v)).alias(v + "_start") for v in values])
-    out = full.join(starts, list(groups))
-    return out.select(*df.columns, *[(F.col(v + suffix) - F.col(v + "_start")).alias(v + suffix)
-                                     for v in values])
+    same = [F.col(f"f.{g}").eqNullSafe(F.col(f"s.{g}")) for g in groups]
+    out = full.alias("f").join(starts.alias("s"), same)
+    return out.select(*[F.col(f"f.{c}") for c in df.columns],
+                      *[(F.col(v + suffix) - F.col(v + "_start")).alias(v + suffix) for v in values])

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.functions.bands import band
@@ -54,7 +54,7 @@ class PreparationState:
             if isinstance(v, bool):
                 rows.append((c, "fill", str(v).lower(), None))
             elif isinstance(v, str):
-                rows.append((c, "fill", v.lower(), None))
+                rows.append((c, "fill", v, None))
             else:
                 rows.append((c, "fill", None, None if v is None else float(v)))
         for c, labels in self.codes.items():
@@ -66,26 +66,24 @@ class PreparationState:
         return spark.createDataFrame(
             rows, "column_name string, kind string, category string, value double")
 
-    def apply(self, df: DataFrame, keep: tuple = ()) -> DataFrame:
-        """Prepare ``df``: fill, code and standardise the features, add target and band.
+    def apply(self, df: DataFrame, keep: tuple = (), sparse: bool = False) -> DataFrame:
+        """Prepare ``df``: fill, code and standardise the fitted columns, add target and band.
 
         A category value not seen in fitting gets code k, the number of fitted values.
-        ``keep`` names extra input columns to carry through after the key.
+        ``keep`` names extra input columns to carry through after the key. With ``sparse`` the
+        columns that are often dropped follow the features, NULL where they were.
         """
         spec = self.spec
         filled = self.fill_columns(df)
         out = [F.col(spec.key)] + [F.col(c) for c in keep]
         zcols = self.z_scores(df)
         out += [z.alias(c) for c, z in zcols.items()]
-        for c in spec.categories:
-            labels = self.codes[c]
-            text = filled[c].cast("string")
-            lookup = F.create_map(*[x for i, t in enumerate(labels)
-                                    for x in (F.lit(t), F.lit(float(i)))])
-            code = F.when(text.isNotNull(),
-                          F.coalesce(F.element_at(lookup, text), F.lit(float(len(labels)))))
-            meta = {"ml_attr": {"type": "nominal", "name": c, "vals": list(labels)}}
-            out.append(code.alias(c, metadata=meta))
+        out += [self._code(filled, c) for c in spec.categories if c in self.codes]
+        if sparse:
+            none = F.lit(None).cast("double")
+            out += [filled.get(c, none).cast("double").alias(c) for c in spec.sparse_measures]
+            out += [self._code(filled, c) if c in self.codes else none.alias(c)
+                    for c in spec.sparse_categories]
         label = F.col(spec.label)
         out.append(label)
         out.append(F.when(label.isNotNull(), (label > 0).cast("int")).alias(spec.target))
@@ -93,6 +91,13 @@ class PreparationState:
             out.append(band(zcols["age"], AGE_Z_CUTS, AGE_BAND_LABELS).alias("age_group"))
         return df.select(*out)
 
+    def _code(self, filled: dict, c: str) -> Column:
+        labels = self.codes[c]
+        text = filled[c].cast("string")
+        lookup = F.create_map(*[x for i, t in enumerate(labels) for x in (F.lit(t), F.lit(float(i)))])
+        code = F.when(text.isNotNull(), F.coalesce(F.element_at(lookup, text), F.lit(float(len(labels)))))
+        return code.alias(c, metadata={"ml_attr": {"type": "nominal", "name": c, "vals": list(labels)}})
+
     def z_scores(self, df: DataFrame) -> dict:
         """The filled measures that were fitted, as z-scores, by name."""
         filled, out = self.fill_columns(df), {}
@@ -217,7 +222,8 @@ def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
                     freq[c][mode] += nulls[c]
                 codes[c] = [v for v, _ in sorted(freq[c].items(), key=lambda kv: (-kv[1], kv[0]))]
         state = PreparationState(rows=rows, null_counts=nulls, dropped=dropped, fills=fills,
-                                 codes={c: codes[c] for c in spec.categories if c in codes},
+                                 codes={c: codes[c] for c in (*spec.categories, *spec.sparse_categories)
+                                        if c in codes},
                                  moments={}, dtypes=dtypes, spec=spec)
         filled = state.filled(data)
         aggs = []

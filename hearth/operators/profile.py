@@ -114,6 +114,25 @@ def medians_from_histogram(hist: DataFrame, cols: Sequence[str]) -> DataFrame:
                     "median"))
 
 
+def grouped_quantiles(hist: DataFrame, groups: Sequence[str], parts: int) -> DataFrame:
+    """Exact cut values of very many groups: (groups, n, part, value), ``part`` 1 to parts - 1.
+
+    ``hist`` counts each group's values (groups, value, count), none of them NULL. Cut k of n
+    values is the one at position ceil(k n / parts) in ascending order, so it always occurs.
+    All groups are sorted together over all tasks, whatever their sizes.
+    """
+    cum = grouped_running_totals(hist, groups, [F.col("value").asc()], ["count"])
+    sizes = hist.groupBy(*groups).agg(F.sum("count").alias("n"))
+    same = [F.col(f"c.{g}").eqNullSafe(F.col(f"s.{g}")) for g in groups]
+    rows = cum.alias("c").join(sizes.alias("s"), same).select(*[f"c.{g}" for g in groups], "n", "value", "count",
+                                                              "count_cum")
+    # A value is every cut whose position lies among its own copies.
+    before = F.expr(f"{parts} * (count_cum - count) div n").cast("int")
+    until = F.least(F.expr(f"{parts} * count_cum div n").cast("int"), F.lit(parts - 1))
+    return (rows.where(until > before).select(*groups, "n", F.explode(F.sequence(before + 1, until)).alias("part"),
+                                              "value"))
+
+
 def approx_medians(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """Per column: exact ``non_null`` and an approximate ``median`` (an observed value
     within about 1/accuracy of the middle rank), from one pass of mergeable sketches.

@@ -16,10 +16,12 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.hashing import keyed_bucket
+from hearth.functions.numeric import exact_percent
+from hearth.functions.timeparts import utc_date
 from hearth.operators import models as M
 from hearth.operators.metrics import confusion_counts, risk_tiles, roc_auc, roc_curve
 from hearth.operators.prepare import PreparationState, fit_preparation
@@ -318,3 +320,54 @@ def cross_validated_model_selection(spark: SparkSession, base: str, folds: int =
     return spark.createDataFrame(
         rows, "candidate int, reg_param double, elastic_net_param double, "
               "mean_cv_auc double, is_best boolean, test_auc double")
+
+
+PROFILES = 5
+
+
+def exam_risk_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Each prepared exam with one of five typical profiles, numbered by falling disease rate.
+
+    Severity takes no part in the grouping."""
+    exams = stored(prepared(spark, base), "prepared_exams")
+    grouped = stored(M.nearest_groups(exams, FEATURES, PROFILES, "group").select("exam_id", "group", "target"),
+                     "exam_groups")
+    rates = grouped.groupBy("group").agg(F.avg("target").alias("rate"), F.count("*").alias("exams"),
+                                         F.sum("target").alias("cases"))
+    # One row for each profile.
+    ranked = rates.select("group", F.row_number().over(Window.orderBy(F.desc("rate"), "group")).alias("profile"),
+                          exact_percent("cases", "exams").alias("disease_percent"))
+    return grouped.join(F.broadcast(ranked), "group").select("exam_id", "profile", "disease_percent")
+
+
+def yearly_model_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """The logistic model as each New Year would have had it, scored on the year that follows.
+
+    A year's model knows the exams received before it began: its preparation, scaling and
+    weights come from them alone. Years without test exams, or whose training exams lack
+    diseased or healthy ones, have no row."""
+    exams = stored(curated_labelled(spark, base, [*LABELLED_INPUT, "exam_time", "received_at"]).withColumns({
+        "exam_year": F.year(utc_date("exam_time")), "known_year": F.year(utc_date("received_at"))}), "dated_exams")
+    # One row for each pair of years.
+    counts = exams.groupBy("exam_year", "known_year").agg(
+        F.count("*").alias("rows"), F.count_if(F.col("num") > 0).alias("cases")).collect()
+    scores, train_rows = None, []
+    for year in sorted({r.exam_year for r in counts}):
+        known = [r for r in counts if r.known_year < year]
+        rows, cases = sum(r.rows for r in known), sum(r.cases for r in known)
+        if not 0 < cases < rows:
+            continue
+        train = exams.where(F.col("known_year") < year)
+        state = fit_preparation(train, EXAMS, columns=FEATURES)
+        estimator = M.binary_estimators(len(FEATURES))["logistic_regression"]
+        model = M.fit_pipeline(M.with_label(state.apply(train), "target"), estimator, FEATURES, scale=True)
+        test = state.apply(exams.where(F.col("exam_year") == year), keep=("exam_year",))
+        scored = M.binary_scores(model, test, ["exam_year", "target"])
+        scores = scored if scores is None else scores.unionByName(scored)
+        train_rows.append((year, rows))
+    found = spark.createDataFrame(train_rows, "exam_year int, train_rows bigint")
+    if scores is None:
+        return found.selectExpr("*", "0L AS test_rows", "0L AS positives", "double(NULL) AS auc")
+    tested = roc_auc(scores, "probability", "target", ["exam_year"])
+    return found.join(tested, "exam_year").select("exam_year", "train_rows", F.col("n").alias("test_rows"),
+                                                  "positives", "auc")

@@ -15,9 +15,11 @@ from hearth.functions.numeric import exact_percent
 from hearth.operators import profile
 from hearth.operators.prepare import PreparationError, PreparationState, fit_preparation
 from hearth.operators.splits import keyed_split
+from hearth.operators.typed_preparation import prepare_by_type
 from hearth.plans.loading import curated, curated_labelled
 from hearth.session import job_dir
 from hearth.sources.sinks import stored, write_table
+from hearth.sources.tables import read_table
 from hearth.spec import AGE_BAND_LABELS, AGE_Z_CUTS, CHOL_BAND_LABELS, CHOL_Z_CUTS, EXAMS
 
 LABELLED_INPUT = ["exam_id", *EXAMS.candidates, "num"]
@@ -37,10 +39,14 @@ def prepare_exam_features(spark: SparkSession, base: str) -> DataFrame:
     """The model-ready table: sparse columns dropped, gaps filled, categories coded,
     measures standardised, target and z-age band added. The prepared table and the
     fitted state are written and the table is returned as written."""
-    data, state = fitted_state(spark, base)
+    return write_prepared(spark, *fitted_state(spark, base))
+
+
+def write_prepared(spark: SparkSession, data: DataFrame, state: PreparationState) -> DataFrame:
+    """Write the prepared ``data`` with its state and return the written table."""
     out = job_dir(spark, "prepare_exam_features")
     write_table(state.to_frame(spark), f"{out}/state")
-    write_table(state.apply(data), f"{out}/prepared")
+    write_table(state.apply(data, sparse=True), f"{out}/prepared")
     return spark.read.parquet(f"{out}/prepared")
 
 
@@ -110,6 +116,12 @@ def standardize_measures(spark: SparkSession, base: str) -> DataFrame:
     return data.select("exam_id", *[z.alias(c) for c, z in state.z_scores(data).items()])
 
 
+def prepare_table_by_type(spark: SparkSession, base: str, table: str = "orders", key: str = "o_orderkey",
+                          leave_out: Sequence[str] = ("o_custkey",)) -> DataFrame:
+    """Any flat table prepared for modelling, its columns chosen by type; here the orders."""
+    return prepare_by_type(read_table(spark, base, table), key, leave_out)
+
+
 def band_age_zscore(spark: SparkSession, base: str) -> DataFrame:
     """Age band cut on the age z-score (labels as the reports use them)."""
     data, state = filled_columns(spark, base, ["age"])
@@ -141,5 +153,5 @@ __all__ = [
     "prepare_exam_features", "preparation_state", "sparse_column_decision",
     "impute_measures_median", "impute_categories_mode", "index_categories_by_frequency",
     "measure_moments", "standardize_measures", "band_age_zscore", "band_cholesterol_zscore",
-    "prepare_unseen_exams", "AGE_BAND_LABELS", "AGE_Z_CUTS",
+    "prepare_unseen_exams", "prepare_table_by_type", "AGE_BAND_LABELS", "AGE_Z_CUTS",
 ]

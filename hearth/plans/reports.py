@@ -3,6 +3,8 @@ region, over prepared or curated labelled exams."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +27,14 @@ def _cp_label_table(spark, base):
     return labels.select(F.lower(F.trim("code")).alias("code"), "label")
 
 
-def report_frame(spark: SparkSession, base: str) -> DataFrame:
-    """Prepared labelled exams plus the filled category values the reports group by:
-    ``sex_text``, ``cp_text``, ``fbs_value`` and ``exang_value``."""
-    data, state = fitted_state(spark, base)
+def report_frame(spark: SparkSession, base: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Prepared labelled exams, with ``columns`` only if given, plus the filled category values
+    that the reports group by: ``sex_text``, ``cp_text``, ``fbs_value`` and ``exang_value``."""
+    data, state = filled_columns(spark, base, columns) if columns else fitted_state(spark, base)
     fills = state.fill_columns(data)
-    extra = (data.withColumn("sex_text", fills["sex"]).withColumn("cp_text", fills["cp"])
-             .withColumn("fbs_value", fills["fbs"]).withColumn("exang_value", fills["exang"]))
-    return state.apply(extra, keep=("sex_text", "cp_text", "fbs_value", "exang_value"))
+    shown = {"sex": "sex_text", "cp": "cp_text", "fbs": "fbs_value", "exang": "exang_value"}
+    shown = {name: fills[c] for c, name in shown.items() if c in data.columns}
+    return state.apply(data.withColumns(shown), keep=tuple(shown))
 
 
 def filled_view(prep: DataFrame) -> DataFrame:
@@ -123,13 +125,13 @@ def _filled_categories(spark, base, columns) -> DataFrame:
 def rate_by_age_band(spark: SparkSession, base: str) -> DataFrame:
     """Disease rate and mean scaled cholesterol and pressure per z-age band, in band
     order."""
-    return age_band_report(report_frame(spark, base))
+    return age_band_report(report_frame(spark, base, ["age", "trestbps", "chol"]))
 
 
 def rate_by_cholesterol_band(spark: SparkSession, base: str) -> DataFrame:
     """Disease rate and mean scaled age, pressure and heart rate per z-cholesterol band,
     highest rate first."""
-    return cholesterol_band_report(report_frame(spark, base))
+    return cholesterol_band_report(report_frame(spark, base, ["age", "trestbps", "chol", "thalch"]))
 
 
 def top_risk_combinations(spark: SparkSession, base: str) -> DataFrame:
@@ -156,12 +158,12 @@ def pain_type_by_sex(spark: SparkSession, base: str) -> DataFrame:
 
 def top_cholesterol_exams(spark: SparkSession, base: str) -> DataFrame:
     """The ten exams with the highest scaled cholesterol, with the filled sex."""
-    return top_cholesterol_report(report_frame(spark, base))
+    return top_cholesterol_report(report_frame(spark, base, ["chol", "sex"]))
 
 
 def mean_pressure_by_pain_type(spark: SparkSession, base: str) -> DataFrame:
     """Mean scaled resting pressure per chest pain type."""
-    return mean_pressure_report(report_frame(spark, base), _cp_label_table(spark, base))
+    return mean_pressure_report(report_frame(spark, base, ["trestbps", "cp"]), _cp_label_table(spark, base))
 
 
 def rate_by_age_band_years(spark: SparkSession, base: str) -> DataFrame:

@@ -22,7 +22,7 @@ def incremental_exam_ingest(spark: SparkSession, base: str) -> DataFrame:
     out = job_dir(spark, "incremental_exam_ingest", input_key(base))
     stream = exam_stream(spark, base, EXAM_FILE_PATTERN)
     start_incremental_curation(stream, f"{out}/curated", f"{out}/_checkpoint").awaitTermination()
-    return read_curated_table(spark, f"{out}/curated")
+    return read_curated_table(spark, f"{out}/curated", stream.schema)
 
 
 def streaming_monthly_site_rates(spark: SparkSession, base: str) -> DataFrame:

@@ -52,6 +52,9 @@ class ExamSpec:
     measures: tuple = ("age", "trestbps", "chol", "thalch", "oldpeak")
     # Categories coded by frequency, in feature order.
     categories: tuple = ("sex", "cp", "fbs", "restecg", "exang", "slope")
+    # Columns that are often too sparse to keep; where kept, they are prepared beside the features.
+    sparse_measures: tuple = ("ca",)
+    sparse_categories: tuple = ("thal",)
     # Candidate feature columns in table order; the sparse rule may drop any of them.
     candidates: tuple = ("age", "sex", "cp", "trestbps", "chol", "fbs", "restecg",
                          "thalch", "exang", "oldpeak", "slope", "ca", "thal")

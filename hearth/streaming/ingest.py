@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from hearth.functions.bands import map_values
 from hearth.functions.timeparts import utc_month
 from hearth.operators.curation import curate_exams
 from hearth.spec import EXAMS, ExamSpec
 
 EPOCH, MONTH = "epoch", "month"
+#: Rows that one task writes into one month.
+FILE_ROWS = 1_000_000
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -47,12 +50,14 @@ def append_new_keys(batch: DataFrame, batch_id: int, table: str, key: str, time:
     """Write rows of ``batch`` whose key no earlier batch wrote, as partition
     ``epoch=batch_id`` of ``table`` (replacing that partition on a replay).
 
-    Rows that share a key must share the month of ``time``."""
+    Rows that share a key must share the month of ``time``. A month is written by as many tasks
+    as its rows need, so neither few tasks do all the work nor does each leave a small file."""
     rows = batch.withColumn(MONTH, utc_month(time)).persist()
-    months = [r[0] for r in rows.select(MONTH).distinct().collect()]
+    files = {m: -(-n // FILE_ROWS) for m, n in rows.groupBy(MONTH).count().collect()}
     earlier = (read_batches(batch.sparkSession, table, batch.schema)
-               .where((F.col(EPOCH) < batch_id) & F.col(MONTH).isin(months)).select(key))
-    (rows.join(earlier, key, "left_anti").write.mode("overwrite").partitionBy(MONTH)
+               .where((F.col(EPOCH) < batch_id) & F.col(MONTH).isin(list(files))).select(key))
+    file = F.pmod(F.xxhash64(key), map_values(MONTH, files, default=1))
+    (rows.join(earlier, key, "left_anti").repartition(MONTH, file).write.mode("overwrite").partitionBy(MONTH)
      .parquet(f"{table}/{EPOCH}={batch_id}"))
     rows.unpersist()
 
@@ -78,6 +83,6 @@ def start_incremental_curation(stream: DataFrame, table: str, checkpoint: str,
     return start_batches(stream, upsert, checkpoint, available_now, processing_time)
 
 
-def read_curated_table(spark: SparkSession, table: str) -> DataFrame:
-    """The curated table without the columns that partition it."""
-    return spark.read.parquet(table).drop(EPOCH, MONTH)
+def read_curated_table(spark: SparkSession, table: str, columns: T.StructType) -> DataFrame:
+    """The rows of ``table`` without the columns that partition it; none before the first batch."""
+    return read_batches(spark, table, columns).drop(EPOCH, MONTH)

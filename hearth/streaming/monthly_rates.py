@@ -19,7 +19,7 @@ from hearth.functions.numeric import exact_percent
 from hearth.functions.timeparts import later_than_days, utc_month
 from hearth.operators.curation import dedupe_by_key
 from hearth.spec import EXAMS
-from hearth.streaming.ingest import EPOCH, MONTH, append_new_keys, read_batches, start_batches
+from hearth.streaming.ingest import append_new_keys, read_batches, read_curated_table, start_batches
 
 ACCEPT_DAYS = 30
 ACCEPTED = T.StructType([
@@ -57,6 +57,7 @@ def monthly_rates(spark: SparkSession, out_dir: str) -> DataFrame:
                          exact_percent("cases", "labelled").alias("rate_percent"))
 
 
-def late_exams(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Exams set aside because they arrived more than 30 days after the exam."""
-    return spark.read.parquet(f"{out_dir}/late_exams").drop(EPOCH, MONTH)
+def late_exams(spark: SparkSession, out_dir: str, columns: T.StructType) -> DataFrame:
+    """Exams set aside because they arrived more than 30 days after the exam; ``columns`` are
+    those of the stream."""
+    return read_curated_table(spark, f"{out_dir}/late_exams", columns)

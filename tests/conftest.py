@@ -12,6 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.exam_rows import clean, table_rows
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -49,3 +51,19 @@ def mid_dir():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="hearth-run-")
+
+
+@pytest.fixture(scope="session")
+def deliveries(small_dir):
+    return table_rows(small_dir, "heart_exams")
+
+
+@pytest.fixture(scope="session")
+def exams(deliveries):
+    """One cleaned row for each exam."""
+    return {r["exam_id"]: clean(r) for r in deliveries}
+
+
+@pytest.fixture(scope="session")
+def graded(exams):
+    return {k: r for k, r in exams.items() if r["num"] is not None}

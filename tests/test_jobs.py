@@ -46,7 +46,7 @@ def test_incremental_ingest_survives_restart(spark, small_dir, scratch_dir):
             os.rename(f, os.path.join(feed, os.path.basename(f)))
         stream = exam_stream(spark, feed, schema=schema, max_files_per_trigger=1)
         start_incremental_curation(stream, table, ckpt).awaitTermination()
-    got = read_curated_table(spark, table)
+    got = read_curated_table(spark, table, schema)
     want = records.curate_exam_records(spark, small_dir)
     assert got.count() == got.select("exam_id").distinct().count()
     ok, why = same_rows([tuple(r) for r in got.select(*want.columns).collect()],
@@ -83,7 +83,7 @@ def test_monthly_rates_match_batch_definition(spark, small_dir, scratch_dir):
         FROM kept GROUP BY 1, 2""").fetchall()
     ok, why = same_rows(got, expected)
     assert ok, why
-    late = late_exams(spark, out)
+    late = late_exams(spark, out, records.exams(spark, small_dir).schema)
     assert late.count() == late.select("exam_id").distinct().count() > 0
 
 

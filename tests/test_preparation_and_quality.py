@@ -17,13 +17,9 @@ from hearth.plans import modeling, preparation, profiling, quality, records, rep
 from hearth.plans import statistics as readings
 from hearth.sources.intake import classify_lines, infer_types
 from hearth.sources.tables import read_csv, run_sql
+from tests.compare import same_rows
+from tests.exam_rows import CHOICES, RANGES
 
-RANGES = {"age": (18, 110), "trestbps": (50, 250), "chol": (50, 700), "thalch": (40, 250), "oldpeak": (-5, 10)}
-CHOICES = {"sex": {"male", "female"},
-           "cp": {"asymptomatic", "non-anginal", "atypical angina", "typical angina"},
-           "restecg": {"normal", "lv hypertrophy", "st-t abnormality"},
-           "slope": {"flat", "upsloping", "downsloping"},
-           "thal": {"normal", "reversible defect", "fixed defect"}}
 CATEGORIES = ["sex", "cp", "fbs", "restecg", "exang", "slope"]
 
 
@@ -31,31 +27,6 @@ def percent(part, whole):
     return float((Decimal(100 * part) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP))
 
 
-@pytest.fixture(scope="module")
-def deliveries(small_dir):
-    table = pq.read_table(os.path.join(small_dir, "heart_exams.parquet"))
-    return table.to_pylist()
-
-
-@pytest.fixture(scope="module")
-def exams(deliveries):
-    """One cleaned row for each exam."""
-    rows = {r["exam_id"]: dict(r) for r in deliveries}
-    for r in rows.values():
-        for c, (low, high) in {**RANGES, "ca": (0, 3), "num": (0, 4)}.items():
-            r[c] = r[c] if r[c] is not None and low <= r[c] <= high else None
-        for c, allowed in CHOICES.items():
-            text = (r[c] or "").strip().lower()
-            r[c] = None if text not in allowed else text.capitalize() if c == "sex" else text
-        r["site_code"] = r["site_code"].strip().upper()
-    return rows
-
-
-@pytest.fixture(scope="module")
-def graded(exams):
-    return {k: r for k, r in exams.items() if r["num"] is not None}
-
-
 def fills(rows):
     out = {c: statistics.median_low(r[c] for r in rows if r[c] is not None) for c in RANGES}
     for c in CATEGORIES:
@@ -104,7 +75,8 @@ def test_moments_bands_and_state(spark, small_dir, graded):
         {c: 100 * n / len(graded) for c, n in missing.items()})
     assert set(state["dropped"]) == {c for c, n in missing.items() if 2 * n > len(graded)}
     assert {c: state["fill"][c][0][1] for c in RANGES} == {c: float(fill[c]) for c in RANGES}
-    assert {c: state["fill"][c][0][0] for c in CATEGORIES} == {c: str(fill[c]).lower() for c in CATEGORIES}
+    assert {c: state["fill"][c][0][0] for c in CATEGORIES} == {
+        c: str(fill[c]).lower() if isinstance(fill[c], bool) else fill[c] for c in CATEGORIES}
     for c in CATEGORIES:
         counts = Counter(str(fill[c] if r[c] is None else r[c]) for r in graded.values())
         if c in ("fbs", "exang"):
@@ -206,7 +178,7 @@ def test_labels_and_the_published_view(spark, small_dir, exams):
     run = {r.report: r for r in reports.cohort_report_run(spark, small_dir).collect()}
     assert len(run) == 8
     written = spark.read.parquet(run["top_cholesterol_exams"].path).collect()
-    assert sorted(written) == sorted(reports.top_cholesterol_exams(spark, small_dir).collect())
+    assert same_rows(written, reports.top_cholesterol_exams(spark, small_dir).collect())[0]
     by_sex = run_sql(spark, "SELECT sex_text, count(*), count_if(num > :least) FROM prepared_exams GROUP BY 1", least=0)
     assert {tuple(r) for r in by_sex.collect()} == {
         tuple(r)[:3] for r in spark.read.parquet(run["rate_by_sex"].path).collect()}

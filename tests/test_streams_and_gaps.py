@@ -27,7 +27,15 @@ def test_no_exam_is_lost_when_the_newest_come_first(spark, small_dir, scratch_di
     for query in start_monthly_rates(exam_stream(spark, scratch_dir, max_files_per_trigger=1), out):
         query.awaitTermination()
     kept = monthly_rates(spark, out).agg(F.sum("exams")).first()[0]
-    assert kept + late_exams(spark, out).count() == records.count_exams(spark, small_dir).first()["exams"]
+    assert kept + late_exams(spark, out, records.exams(spark, small_dir).schema).count() == records.count_exams(spark, small_dir).first()["exams"]
+
+
+def test_an_empty_feed_gives_an_empty_table(spark, small_dir, scratch_dir):
+    feed = records.exams(spark, small_dir)
+    feed.limit(0).write.parquet(os.path.join(scratch_dir, "heart_exams.parquet"))
+    found = streams.incremental_exam_ingest(spark, scratch_dir)
+    assert found.columns == feed.columns and found.count() == 0
+    assert streams.streaming_monthly_site_rates(spark, scratch_dir).count() == 0
 
 
 def test_streaming_jobs_take_a_path_with_a_scheme_and_resume(spark, small_dir):
@@ -44,7 +52,7 @@ def test_a_stop_in_the_first_batch_leaves_nothing_in_the_way(spark, small_dir, s
     os.makedirs(os.path.join(table, "epoch=0", "_temporary"))
     stream = exam_stream(spark, small_dir, "heart_exams.parque[t]")
     start_incremental_curation(stream, table, os.path.join(scratch_dir, "ckpt")).awaitTermination()
-    assert read_curated_table(spark, table).count() == records.count_exams(spark, small_dir).first()["exams"]
+    assert read_curated_table(spark, table, stream.schema).count() == records.count_exams(spark, small_dir).first()["exams"]
 
 
 @pytest.fixture()
