@@ -47,3 +47,33 @@ def test_subtrees_on_many_pages_of_a_host_are_template(spark):
     assert texts[3] == "Text number 3\n\nMore of 3" and texts[7] == "Text number 7\n\nMore of 7"
     assert texts[99].startswith("Welcome") and texts[205] == "Quoted\n\n5" and texts[None] == ""
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_names_that_say_what_a_text_is_about_stay():
+    assert parse(PAGE % """<article><h2 id="social-effects">Social effects</h2><h2 id="comments">Comments</h2>
+      <p>one</p><div class="related-work">Others found the same</div><div class="related-posts">More</div>
+      <div class="share-buttons">Share</div></article>""").text(set()) == (
+        "Social effects\n\nComments\n\none\n\nOthers found the same")
+
+
+def test_boxes_that_a_site_repeats_inside_articles_are_template(spark):
+    box, own = '<div class="box">Sign up today</div>', "<p>{0}</p><p>Quoted everywhere</p><div>Longer own text {0}</div>"
+    article = lambda k, more: f"<article>{own.format(f'Number {k}')}{more}</article>"
+    rows = [(k, f"http://one.example/{k}", article(k, box)) for k in range(8)]
+    # Two pages don't make a template, nor does an article that several pages carry in a box.
+    rows += [(20 + k, f"http://two.example/{k}", article(k, box if k < 2 else "")) for k in range(6)]
+    rows += [(40 + k, f"http://three.example/{k}", f"<article><div>The same article</div></article><nav>{k}</nav>")
+             for k in range(5)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    texts = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    plain = "Number {0}\n\nQuoted everywhere\n\nLonger own text Number {0}"
+    for k in range(8):
+        assert texts[k] == plain.format(k)
+    assert texts[20] == plain.format(0) + "\n\nSign up today" and texts[25] == plain.format(5)
+    assert all(texts[40 + k] == "The same article" for k in range(5))
+
+
+def test_very_long_pages(spark):
+    long = "<article>" + "<p>word</p>" * 60_000 + "<div>" * 3_000 + "end"
+    pages = spark.createDataFrame([(1, "http://one.example", long)], "page_id bigint, url string, html string")
+    assert extract_main_text(pages).first().text == "\n\n".join(["word"] * 60_000 + ["end"])
