@@ -25,6 +25,8 @@ SAMPLES = 24
 TOGETHER = 2
 #: Documents that are handled together; neighbours in id order share a group.
 GROUP_ROWS = 1000
+#: Groups at most, as the job that deals rows to them knows their borders. Beyond it they grow.
+MOST_GROUPS = 50_000
 #: The value of a text without words.
 _NO_WORD = (1 << 63) - 1
 
@@ -113,7 +115,7 @@ def with_next_text(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
                        F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("place", F.coalesce("doc_id", F.lit(lowest)))
     total = rows.count()
-    groups = max(1, math.ceil(total / group_rows))
+    groups = min(MOST_GROUPS, max(1, math.ceil(total / group_rows)))
     borders = [] if groups == 1 else sorted(set(rows.agg(F.percentile_approx(
         "place", [k / groups for k in range(1, groups)], max(10_000, 4 * groups))).first()[0]))
     # Binary search for the number of borders below the id.
@@ -155,18 +157,17 @@ def compare_edited(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     third = F.floor(n / 3).cast("int")
     rows = with_next_text(docs).withColumn("edited", F.concat(
         F.left("text", n - third), F.left(F.coalesce("next_text", F.lit("")), third)))
-    keys = ["group", "number"]
-    prints = fingerprints(rows, keys, ["text", "edited"], samples).withColumnsRenamed(
-        {"text": "own", "edited": "other"})
-    facts = rows.select(*keys, "guest", "doc_id", n.cast("bigint").alias("n_chars"),
-                        F.sha2("edited", 256).alias("edited_sha256"))
+    # What else is told of a row goes along with its key, so that its text is moved once.
+    rows = rows.select("group", "number", "guest", "doc_id", n.cast("bigint").alias("n_chars"),
+                       F.sha2("edited", 256).alias("edited_sha256"), "text", "edited")
+    prints = fingerprints(rows, [c for c in rows.columns if c not in ("text", "edited")], ["text", "edited"], samples)
+    own, other = F.col("text"), F.col("edited")
     order = Window.partitionBy("group").orderBy("number")
-    return (facts.join(prints, keys).withColumn("next", F.lead("own").over(order))
-            .where(~F.col("guest"))
-            .select("doc_id", "n_chars", "edited_sha256", written(F.col("own")).alias("fingerprint"),
-                    written(F.col("other")).alias("edited_fingerprint"),
-                    likeness(F.col("own"), F.col("other"), samples).alias("near_edited"),
-                    likeness(F.col("own"), F.col("next"), samples).alias("near_next")))
+    return (prints.withColumn("next", F.lead("text").over(order)).where(~F.col("guest"))
+            .select("doc_id", "n_chars", "edited_sha256", written(own).alias("fingerprint"),
+                    written(other).alias("edited_fingerprint"),
+                    likeness(own, other, samples).alias("near_edited"),
+                    likeness(own, F.col("next"), samples).alias("near_next")))
 
 
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
