@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.storage import settle
+from hearth.llm.storage import Shelf
 
 
 def _stars(edges: DataFrame, large: bool) -> DataFrame:
@@ -34,12 +34,13 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = (edges.where("a != b")
              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    edges = settle(edges, "edges")
-    before = None
+    shelf, before = Shelf(), None
+    edges = shelf.settle(edges, "edges")
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         before = state
-        edges = settle(_stars(_stars(edges, True), False), "edges")
+        edges = shelf.settle(_stars(_stars(edges, True), False), "edges")
+        shelf.clear(edges)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.components import components
-from hearth.llm.storage import settle
+from hearth.llm.storage import Shelf, settle
 from hearth.llm.words import U64, by_bytes, mix, shingles, words
 from hearth.sources.tables import read_table
 
@@ -142,7 +142,7 @@ def _candidates(key: tuple, table: pa.Table) -> pa.Table:
     at = np.concatenate(groups) if groups else np.zeros(0, np.int64)
     names = [f"{key[0].as_py()}:{k}" for k, g in enumerate(groups) for _ in g]
     return pa.table({"cluster": pa.array(names, pa.string()), "set_id": table["set_id"].take(at),
-                     "body": table["body"].take(at)})
+                     "row_key": table["row_key"].take(at)})
 
 
 def _links(table: pa.Table, size: int, percent: int) -> pa.Table:
@@ -154,15 +154,20 @@ def _links(table: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": table["set_id"].take(a), "b": table["set_id"].take(b)})
 
 
-def _leaves(sets: DataFrame) -> DataFrame:
-    """(cell, set_id, body, sketch): cells in which every pair of similar sets meets."""
+def _met(rows: DataFrame) -> DataFrame:
+    """``rows`` whose node has others, with the node's size."""
+    return rows.join(rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "node")
+
+
+def _leaves(sets: DataFrame, shelf: Shelf) -> DataFrame:
+    """(cell, set_id, row_key, sketch): cells in which every pair of similar sets meets."""
     node = lambda at, *path: F.xxhash64(*path, at, F.get("sketch", at))
-    rows = sets.select("*", F.explode(F.array(*[node(F.lit(t), F.lit(t)) for t in range(TREES)]))
-                       .alias("node"))
+    first = sets.select("set_id", F.explode(F.array(*[node(F.lit(t), F.lit(t)) for t in range(TREES)])).alias("node"))
+    # Most sets are alone in their nodes; only the others' sketches are moved.
+    rows = _met(first).join(sets, "set_id")
     leaves = None
     for depth in range(DEPTH + 1):
-        sizes = rows.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        rows = settle(rows.join(sizes, "node"), "path-nodes")
+        rows = shelf.settle(rows, "path-nodes")
         large = rows.where(F.col("size") > LEAF)
         last = depth == DEPTH or large.isEmpty()
         if last:
@@ -172,14 +177,15 @@ def _leaves(sets: DataFrame) -> DataFrame:
             free = SKETCH - TREES
             at = [(F.pmod(F.xxhash64("node") + F.lit(b * (free // BRANCHES)), F.lit(free)) + TREES).cast("int")
                   for b in range(BRANCHES)]
-            branches = settle(large.withColumn("branch", F.explode(F.array(*[node(a, F.col("node")) for a in at]))),
-                              "branches")
+            branches = shelf.settle(large.withColumn(
+                "branch", F.explode(F.array(*[node(a, F.col("node")) for a in at]))), "branches")
             heavy = (branches.groupBy("node", "branch").agg(F.count("*").alias("n"), F.first("size").alias("size"))
                      .where(F.col("n") >= ALIKE * F.col("size")))
-            alike = settle(heavy.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") == BRANCHES)
-                           .select("node"), "alike-nodes")
+            alike = shelf.settle(heavy.groupBy("node").agg(F.count("*").alias("n"))
+                                 .where(F.col("n") == BRANCHES).select("node"), "alike-nodes")
             done = rows.where(F.col("size") <= LEAF).unionByName(large.join(alike, "node", "left_semi"))
-            rows = branches.join(alike, "node", "left_anti").drop("size", "node").withColumnRenamed("branch", "node")
+            rows = _met(branches.join(alike, "node", "left_anti").drop("size", "node")
+                        .withColumnRenamed("branch", "node"))
         leaves = done if leaves is None else leaves.unionByName(done)
         if last:
             break
@@ -189,7 +195,7 @@ def _leaves(sets: DataFrame) -> DataFrame:
     return (leaves.withColumn("blocks", F.when(F.col("size") <= LEAF, 1).otherwise(blocks))
             .withColumn("own", F.when(F.col("blocks") > 1, own).otherwise(0)).withColumn("other", other)
             .select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-                    "set_id", "body", "sketch"))
+                    "set_id", "row_key", "sketch"))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -208,19 +214,25 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80) ->
     sketched = settle(rows.mapInArrow(
         lambda batches: _sketches(batches, size),
         "doc_id bigint, body bigint, n_shingles bigint, set_id binary, sketch array<int>"), "sketches")
+    # A set is read again from one of its rows, so that a text in many rows isn't moved for each.
+    row_key = F.xxhash64("doc_id", "body").alias("row_key")
     sets = (sketched.where("set_id is not null").groupBy("set_id")
-            .agg(F.min("doc_id").alias("least"), F.min(F.struct("body", "sketch")).alias("one"))
+            .agg(F.min("doc_id").alias("least"), F.min(F.struct(row_key, "sketch")).alias("one"))
             .select("set_id", "least", "one.*"))
-    clusters = settle(_leaves(sets.drop("least")).groupBy("cell").applyInArrow(
-        _candidates, "cluster string, set_id binary, body bigint"), "clusters")
+    shelf = Shelf()
+    clusters = settle(_leaves(sets.drop("least"), shelf).groupBy("cell").applyInArrow(
+        _candidates, "cluster string, set_id binary, row_key bigint"), "clusters")
+    shelf.clear()
     # Trees find the same cluster again and again; one of those with equal members is enough.
     unlike = (clusters.groupBy("cluster")
               .agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"))
               .groupBy("n", "members").agg(F.min("cluster").alias("cluster")).select("cluster"))
     members = clusters.join(unlike, "cluster", "left_semi")
-    texts = (rows.select("body", "text").join(members.select("body"), "body", "left_semi")
-             .groupBy("body").agg(F.any_value("text").alias("text")))
-    links = members.join(texts, "body").select("cluster", "set_id", "text").groupBy("cluster").applyInArrow(
+    # The members grow with the corpus, so they are never sent to every task.
+    wanted = members.select("row_key").distinct().hint("shuffle_hash")
+    texts = (rows.select(row_key, "text").join(wanted, "row_key", "left_semi")
+             .groupBy("row_key").agg(F.any_value("text").alias("text")))
+    links = members.join(texts, "row_key").select("cluster", "set_id", "text").groupBy("cluster").applyInArrow(
         lambda table: _links(table, size, percent), "a binary, b binary")
     found = components(links).withColumnRenamed("node", "set_id")
     named = sets.select("set_id", "least").join(found, "set_id", "left").withColumn(
