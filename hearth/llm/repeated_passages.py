@@ -1,27 +1,30 @@
 """Passages that several documents share, word for word or nearly so.
 
-For one hash function, all passages around a word run that holds the smallest hash share a
+For one hash function, all spans around a word run that holds the smallest hash share a
 signature. A Cartesian tree over the hashes lists them as compact windows: the span in which
-that hash is the smallest. Only windows as long as a passage must be are built. Where
-windows of two hash functions cover one passage, their signatures together make a key.
-Spark joins documents by key, always with one document that stands for all that have it, so
-that a passage in a third of all documents adds a few pairs for each of them. Their spans are
-then compared word run by word run.
+that hash is the smallest. Two passages that share eight tenths of their runs have ``SPAN``
+runs in a row in common, and in these every hash function picks the same run. So the windows
+of all hash functions are joined span by span, and what they pick together makes a key.
 
-Spans with a common key also show every passage that is equal word for word: all that have the
-same ``PASSAGE_WORDS`` words anywhere in them meet by the hash of these words.
+Spark joins documents by key, always with one document that stands for all that have it, so
+that a passage in a third of all documents adds one pair for each of them. The texts around
+the key are then compared run by run. Texts that share the key but no passage with the one
+that stands for it may still share one with each other. In that case both go on alike where
+the common words with that one end, so these words, and the next, are their key for another
+round. Rounds end when no text is left that shares its key with others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.storage import settle
+from hearth.llm.storage import Shelf
 from hearth.llm.words import U64, by_bytes, mix, shingles, words
 from hearth.sources.tables import read_table
 
@@ -29,13 +32,17 @@ from hearth.sources.tables import read_table
 RUN = 5
 #: The shortest passage, in words.
 PASSAGE_WORDS = 50
-#: Hash functions, of which two must agree on a passage. They do on all equal passages, and with
-#: a chance of 97 per cent on those that share eight tenths of their runs.
-HASHES = 4
+#: Runs in a row that must be equal for two texts to be compared. A passage of 50 words with one
+#: word changed in the middle still has 20.
+SPAN = 20
+#: Hash functions that together make a key.
+HASHES = 2
 #: Common runs in per cent of all runs of both passages.
 PERCENT = 80
 #: Words by which a passage may shift against its copy before it counts as another passage.
 DRIFT = 12
+#: Texts are compared from this many words before their common keys to as many after them.
+AROUND = 64
 #: Bytes of text hashed at once.
 STEP = 4 << 20
 
@@ -44,8 +51,9 @@ def compact_windows(values: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
     """Rows (first, place, end): where the value at ``place`` is the smallest of the span.
 
     ``bounds`` part the values of different texts. Each span of ``width`` values or more lies
-    in one window, that of its smallest value; of equal values the first counts. The trees of
-    all texts are built together, level by level.
+    in one window, that of its smallest value; of equal values the middle one parts the window,
+    so that texts which repeat a few words have flat trees too. The trees of all texts are built
+    together, level by level.
     """
     low, high = bounds[:-1], bounds[1:]
     out = []
@@ -59,9 +67,9 @@ def compact_windows(values: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
         at = np.arange(sizes.sum()) + np.repeat(low - starts, sizes)
         own = values[at]
         hit = np.flatnonzero(own == np.repeat(np.minimum.reduceat(own, starts), sizes))
-        place = at[hit[np.searchsorted(hit, starts)]]
+        place = at[hit[(np.searchsorted(hit, starts) + np.searchsorted(hit, starts + sizes)) // 2]]
         out.append(np.stack([low, place, high], 1))
-        low, high = np.r_[low, place + 1], np.r_[place, high]
+        low, high = np.concatenate([low, place + 1]), np.concatenate([place, high])
 
 
 def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,67 +78,53 @@ def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[shingles(w.hashes, RUN), np.zeros(min(RUN - 1, len(w.hashes)), U64)], w.bounds
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def span_keys(runs: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all spans of ``SPAN`` runs, and the place where each is found.
+
+    ``bounds`` are the first and last run of each text. Neighbouring spans in which all hash
+    functions pick the same runs have one key.
+    """
+    begins, places = [], []
+    for k in range(HASHES):
+        found = compact_windows(mix(runs ^ mix(np.array([k + 1], U64))), bounds, SPAN)
+        # The spans that hold the smallest run of a window and lie in it; each span has one window.
+        begin = np.maximum(found[:, 0], found[:, 1] - SPAN + 1)
+        order = np.argsort(begin)
+        begins.append(begin[order])
+        places.append(found[order, 1])
+    spans = np.unique(np.concatenate(begins))
+    picked = [place[np.searchsorted(begin, spans, "right") - 1] for begin, place in zip(begins, places)]
+    key = np.zeros(len(spans), U64)
+    for place in picked:
+        key = mix(key + runs[place])
+    return key, picked[0]
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of each text; one that a text repeats counts at its first and its last place."""
     for batch in by_bytes(batches, "text", STEP):
         runs, bounds = _runs(batch["text"])
+        # Every other span lies between texts and is too short to count.
         edges = np.stack([bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - RUN + 1)], 1)
-        sizes = pa.array(np.diff(bounds).astype(np.int32))
-        none = pa.nulls(len(sizes), pa.int64())
+        long = np.diff(bounds) >= PASSAGE_WORDS
+        edges[~long, 1] = edges[~long, 0]
+        key, place = span_keys(runs, edges.ravel())
+        text = np.searchsorted(bounds, place, "right") - 1
+        order = np.lexsort((place, key, text))
+        new = np.r_[True, (np.diff(text[order]) != 0) | (key[order][1:] != key[order][:-1])][:len(order)]
+        kept = np.sort(order[new | np.r_[new[1:], True][:len(order)]])
         yield pa.RecordBatch.from_arrays(
-            [none, pa.nulls(len(sizes), pa.int32()), batch["body"],
-             *[pa.array(np.zeros(len(sizes), np.int32))] * 2, sizes],
-            ["signature", "hash", "body", "first", "place", "end"])
-        for k in range(HASHES):
-            values = mix(runs ^ mix(np.array([k + 1], U64)))
-            # Every other span lies between texts and is too short to count.
-            found = compact_windows(values, edges.ravel(), PASSAGE_WORDS - RUN + 1)
-            text = np.searchsorted(bounds, found[:, 1], "right") - 1
-            inner = found - bounds[text][:, None]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values[found[:, 1]].view(np.int64)),
-                 pa.array(np.full(len(found), k, np.int32)), batch["body"].take(pa.array(text)),
-                 *(pa.array(inner[:, c].astype(np.int32)) for c in range(3))],
-                ["signature", "hash", "body", "first", "place", "end"])
-
-
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keys of the spans in which windows of two hash functions meet."""
-    width = PASSAGE_WORDS - RUN + 1
-    for batch in batches:
-        met = batch["met"]
-        text = np.repeat(np.arange(len(met)), met.value_lengths().to_numpy())
-        k, signature, *places = (met.flatten().field(c).to_numpy() for c in range(5))
-        signature = mix(signature.view(U64) ^ mix(k.astype(U64) + U64(1)))
-        # Texts lie one after the other, far apart.
-        first, place, end = (c + (text << 32) for c in places)
-        order = np.argsort(place)
-        low = np.searchsorted(place[order], first)
-        n = np.searchsorted(place[order], end) - low
-        upto, at = np.cumsum(n), 0
-        while at < len(k):
-            last = max(at + 1, int(np.searchsorted(upto, upto[at] - n[at] + (1 << 20), "right")))
-            size = n[at:last]
-            x = np.repeat(np.arange(at, last), size)
-            y = order[np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - low[at:last], size)]
-            # Some passage lies in both windows and holds the smallest runs of both.
-            some = (k[x] < k[y]) & (first[y] <= place[x]) & (place[x] < end[y])
-            x, y = x[some], y[some]
-            begin, stop = np.maximum(first[x], first[y]), np.minimum(end[x], end[y])
-            some = stop - begin >= width
-            x, y, begin, stop = x[some], y[some], begin[some], stop[some]
-            key = mix(signature[x] * U64(3) + signature[y])
-            yield pa.RecordBatch.from_arrays(
-                [batch["body"].take(pa.array(text[x])), pa.array(key.view(np.int64)),
-                 *(pa.array((c - (text[x] << 32)).astype(np.int32)) for c in (begin, stop))],
-                ["body", "key", "first", "end"])
-            at = last
+            [pa.array(key[kept].view(np.int64)), batch["body"].take(pa.array(text[kept])),
+             pa.array((place - bounds[text])[kept].astype(np.int32))], ["key", "body", "place"])
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of each wanted span, as far as the text goes."""
     for batch in by_bytes(batches, "text", STEP):
         runs, bounds = _runs(batch["text"])
-        rows = [(body, s["first"], s["end"], runs[b + s["first"]:b + s["end"]].tobytes())
-                for body, b, spans in zip(batch["body"].to_pylist(), bounds, batch["spans"].to_pylist())
+        rows = [(body, s["first"], s["end"], runs[low + s["first"]:min(low + s["end"], high - RUN + 1)].tobytes())
+                for body, low, high, spans in zip(batch["body"].to_pylist(), bounds[:-1], bounds[1:],
+                                                  batch["spans"].to_pylist())
                 for s in spans]
         kinds = pa.int64(), pa.int32(), pa.int32(), pa.binary()
         yield pa.RecordBatch.from_arrays(
@@ -138,49 +132,6 @@ def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["body", "first", "end", "runs"])
 
 
-def _equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash of each ``PASSAGE_WORDS`` words of the spans, and where they begin."""
-    for batch in batches:
-        done: dict[int, list[tuple[int, int]]] = {}
-        bodies, keys, places = [], [], []
-        for body, first, runs in zip(*(batch[c].to_pylist() for c in ("body", "first", "runs"))):
-            runs = np.frombuffer(runs, U64)
-            n = len(runs) - PASSAGE_WORDS + RUN
-            new = np.ones(max(0, n), bool)
-            for a, b in done.setdefault(body, []):
-                new[max(0, a - first):max(0, b - first)] = False
-            if not new.any():
-                continue
-            done[body].append((first, first + n))
-            key = np.zeros(n, U64)
-            for k in range(0, PASSAGE_WORDS, RUN):
-                key = (key + runs[k:k + n]) * U64(0x9E3779B97F4A7C15)
-            keys.append(mix(key[new]).view(np.int64))
-            places.append(first + np.flatnonzero(new))
-            bodies.append(np.full(len(keys[-1]), body, np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(c) if c else (), pa.int64()) for c in (keys, bodies, places)],
-            ["key", "body", "place"])
-
-
-def _equal_passages(spans: DataFrame) -> DataFrame:
-    """Longest passages of the spans that another text has word for word."""
-    places = spans.select("body", "first", "runs").mapInArrow(_equal, "key bigint, body bigint, place bigint")
-    sources = (places.groupBy("key").agg(F.min(F.struct("body", "place")).alias("other"),
-                                         F.max("body").alias("most")).where("other.body != most"))
-    # Neighbouring places with one distance to the other text are one passage.
-    order = Window.partitionBy("body", "other_body", "distance").orderBy("place")
-    return (places.join(sources, "key").where("body != other.body")
-            .select("body", "place", F.col("other.body").alias("other_body"),
-                    (F.col("other.place") - F.col("place")).alias("distance")).distinct()
-            .withColumn("passage", F.col("place") - F.row_number().over(order))
-            .groupBy("body", "other_body", "distance", "passage")
-            .agg(F.min("place").alias("first_word"), (F.max("place") + PASSAGE_WORDS).alias("end_word"))
-            .select("body", "first_word", "end_word", "other_body",
-                    (F.col("first_word") + F.col("distance")).alias("other_first_word"),
-                    (F.col("end_word") + F.col("distance")).alias("other_end_word")))
-
-
 def _bands(own: np.ndarray, other: np.ndarray, least: int) -> list[int]:
     """Where bands of ``2 * DRIFT`` diagonals begin that hold at least ``least`` equal runs.
 
@@ -259,18 +210,80 @@ def shared_stretches(own: np.ndarray, other: np.ndarray, width: int,
     return sorted(kept)
 
 
+def _ends(own: np.ndarray, other: np.ndarray, shifts: list[int]) -> Iterator[tuple[int, int, int]]:
+    """Equal runs in a row (first, end), with the place of ``SPAN`` runs that cross either end.
+
+    ``shifts`` tell how far places of ``other`` lie behind those of ``own``.
+    """
+    for shift in shifts:
+        low, high = max(0, -shift), min(len(own), len(other) - shift)
+        if high - low < SPAN:
+            continue
+        equal = own[low:high] == other[low + shift:high + shift]
+        turns = np.flatnonzero(np.diff(np.r_[False, equal, False].astype(np.int8))) + low
+        for first, end in turns.reshape(-1, 2).tolist():
+            if end - first >= SPAN:
+                yield from ((first, end, place) for place in (first - 1, end - SPAN + 1)
+                            if place >= 0 and place + SPAN <= len(own))
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages that pairs of texts share, and keys for the next round."""
     width = PASSAGE_WORDS - RUN + 1
+    weights = mix(np.arange(1, SPAN + 1).astype(U64))
     for batch in batches:
         rows = []
         for r in batch.to_pylist():
             own, other = np.frombuffer(r["runs"], U64), np.frombuffer(r["other_runs"], U64)
-            rows += [(r["body"], r["first"] + a, r["first"] + b + RUN - 1, r["other_body"],
-                      r["other_first"] + c, r["other_first"] + d + RUN - 1)
-                     for a, b, c, d in shared_stretches(own, other, width)]
-        names = ["body", "first_word", "end_word", "other_body", "other_first_word", "other_end_word"]
+            body, first, other_first = r["body"], r["first"], r["other_first"]
+            found = shared_stretches(own, other, width)
+            rows += [(body, first + a, first + b + RUN - 1, r["other_body"], other_first + c,
+                      other_first + d + RUN - 1, None, None) for a, b, c, d in found]
+            shifts = [s + first - other_first for s in r["shifts"]]
+            for a, b, place in _ends(own, other, shifts):
+                key = int(mix((own[place:place + SPAN] * weights).sum(keepdims=True)).view(np.int64)[0])
+                alone = r["alone"] and not any(f[0] < b and a < f[1] for f in found)
+                rows.append((body, first + place, None, None, None, None, key, alone))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 6)], names)
+            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 8, [pa.int64()] * 7 + [pa.bool_()])],
+            ["body", "first_word", "end_word", "other_body", "other_first_word", "other_end_word",
+             "key", "alone"])
+
+
+_FOUND = ("body bigint, first_word bigint, end_word bigint, other_body bigint, other_first_word bigint, "
+          "other_end_word bigint, key bigint, alone boolean")
+
+
+def _round(texts: DataFrame, keys: DataFrame, shelf: Shelf) -> DataFrame | None:
+    """Compare the texts of each key with one of them; None if no key has several texts.
+
+    ``keys`` has (key, body, place, alone). ``alone`` marks texts that share no passage with the
+    texts they were compared with; keys without such a text are done.
+    """
+    sources = (keys.groupBy("key")
+               .agg(F.min(F.struct(~F.col("alone"), "body", "place")).alias("s"),
+                    F.min("body").alias("least"), F.max("body").alias("most"))
+               .where("least != most and not s.col1")
+               .select("key", F.col("s.body").alias("other_body"), F.col("s.place").alias("other_place")))
+    # Ends are rounded, so that a text needs few different spans for all its partners.
+    low = lambda c: F.greatest(F.lit(0), F.floor(F.min(c) / AROUND) - 1).cast("int") * AROUND
+    high = lambda c: (F.floor(F.max(c) / AROUND) + 2).cast("int") * AROUND
+    pairs = shelf.settle(
+        keys.join(sources, "key").where("body != other_body").groupBy("body", "other_body")
+        .agg(low("place").alias("first"), high("place").alias("end"),
+             low("other_place").alias("other_first"), high("other_place").alias("other_end"),
+             F.collect_set(F.col("other_place") - F.col("place")).alias("shifts"),
+             F.max("alone").alias("alone")), "passage-pairs")
+    if pairs.isEmpty():
+        return None
+    others = pairs.select(*[F.col(f"other_{c}").alias(c) for c in ("body", "first", "end")])
+    wanted = (pairs.select("body", "first", "end").unionByName(others).distinct()
+              .groupBy("body").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
+    spans = shelf.settle(texts.join(wanted, "body").mapInArrow(
+        _spans, "body bigint, first int, end int, runs binary").dropDuplicates(["body", "first", "end"]), "spans")
+    theirs = spans.select(*[F.col(c).alias(f"other_{c}") for c in ("body", "first", "end", "runs")])
+    return (pairs.join(spans, ["body", "first", "end"])
+            .join(theirs, ["other_body", "other_first", "other_end"]).mapInArrow(_compare, _FOUND))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -286,55 +299,49 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text).alias("body"),
                        text.alias("text"))
-    windows = settle(rows.select("body", "text").mapInArrow(
-        _windows, "signature bigint, hash int, body bigint, first int, place int, end int"), "windows")
-    signed = windows.where("signature is not null")
-    # Most signatures belong to one text; they go before their windows are moved.
-    check = F.hash("body")
-    shared = (signed.groupBy("signature").agg(F.min(check).alias("least"), F.max(check).alias("most"))
-              .where("least != most").select("signature"))
-    signed = settle(signed.join(shared, "signature"), "shared-windows")
-    met = signed.groupBy("body").agg(F.collect_set(
-        F.struct("hash", "signature", "first", "place", "end")).alias("met"))
-    keys = settle(met.mapInArrow(_keys, "body bigint, key bigint, first int, end int"), "passage-keys")
-    sources = (keys.groupBy("key").agg(F.min(F.struct("body", "first", "end")).alias("other"),
-                                       F.max("body").alias("most")).where("other.body != most"))
-    pairs = settle(keys.join(sources, "key").where("body != other.body")
-                   .groupBy("body", F.col("other.body").alias("other_body"))
-                   .agg(F.min("first").alias("first"), F.max("end").alias("end"),
-                        F.min("other.first").alias("other_first"), F.max("other.end").alias("other_end")),
-                   "passage-pairs")
-    others = pairs.select(*[F.col(f"other_{c}").alias(c) for c in ("body", "first", "end")])
-    wanted = (pairs.select("body", "first", "end").unionByName(others).distinct()
-              .groupBy("body").agg(F.collect_list(F.struct("first", "end")).alias("spans")))
-    texts = (rows.select("body", "text").join(wanted, "body", "left_semi")
-             .groupBy("body").agg(F.any_value("text").alias("text")))
-    spans = settle(texts.join(wanted, "body").mapInArrow(
-        _spans, "body bigint, first int, end int, runs binary"), "spans")
-    theirs = spans.select(*[F.col(c).alias(f"other_{c}") for c in ("body", "first", "end", "runs")])
-    shared = (pairs.join(spans, ["body", "first", "end"])
-              .join(theirs, ["other_body", "other_first", "other_end"])
-              .mapInArrow(_compare, "body bigint, first_word bigint, end_word bigint, other_body bigint, "
-                                    "other_first_word bigint, other_end_word bigint"))
-    shared = settle(shared, "near-passages")
-    near = shared.select(F.col("body").alias("near_body"), F.col("first_word").alias("low"), F.col("end_word").alias("high"))
-    shared = shared.unionByName(_equal_passages(spans).join(
-        near, (F.col("body") == F.col("near_body")) & (F.col("first_word") >= F.col("low"))
-        & (F.col("end_word") <= F.col("high")), "left_anti"))
+    texts = rows.select("body", "text")
+    shelf, results = Shelf(), Shelf()
+    keys = shelf.settle(texts.mapInArrow(_keys, "key bigint, body bigint, place int"),
+                        "passage-keys").withColumn("alone", F.lit(True))
+    rounds = []
+    while (found := _round(texts, keys, shelf)) is not None:
+        rounds.append(results.settle(found, "passages"))
+        shelf.clear()
+        # A key counts again when it gains a text, with all texts that had it before.
+        ends = (reduce(DataFrame.unionByName, [r.withColumn("since", F.lit(k)) for k, r in enumerate(rounds)])
+                .where("key is not null").groupBy("key", "body")
+                .agg(F.min("first_word").cast("int").alias("place"), F.min("alone").alias("alone"),
+                     F.min("since").alias("since")))
+        gained = ends.where(F.col("since") == len(rounds) - 1).select("key").distinct()
+        keys = ends.drop("since").join(gained, "key", "left_semi")
+    places = ["doc_id", "first_word", "end_word", "other_id", "other_first_word", "other_end_word"]
     ids = rows.groupBy("body").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
+    copies = _copies(rows, ids)
+    if not rounds:
+        return copies.select(*places)
     named = ids.select("body", F.col("least").alias("doc_id"))
-    shared = shared.join(named, "body").join(
-        named.select(F.col("body").alias("other_body"), F.col("doc_id").alias("other_id")), "other_body")
-    size = (windows.where(F.col("signature").isNull() & (F.col("end") >= PASSAGE_WORDS))
-            .select("body", F.col("end").cast("bigint").alias("size")).distinct())
-    copies = (rows.select("doc_id", "body").join(ids.where("copies > 1").join(size, "body"), "body")
-              .where(~F.col("doc_id").eqNullSafe(F.col("least"))))
-    places = ["doc_id", "first_word", "end_word", "other_id", "other_first_word", "other_end_word"]
+    shared = (reduce(DataFrame.unionByName, rounds).where("key is null").drop("key", "alone").distinct()
+              .join(named, "body")
+              .join(named.select(F.col("body").alias("other_body"), F.col("doc_id").alias("other_id")), "other_body"))
+    return shared.select(*places).unionByName(copies.select(*places))
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_bytes(batches, "text", STEP):
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["least"], pa.array(np.diff(words(batch["text"]).bounds), pa.int64())],
+            ["doc_id", "least", "size"])
+
+
+def _copies(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """A passage over the whole text for each document that repeats another one's text."""
     nought = F.lit(0).cast("bigint")
-    return shared.select(*places).unionByName(copies.select(
-        "doc_id", nought.alias("first_word"), F.col("size").alias("end_word"),
-        F.col("least").alias("other_id"), nought.alias("other_first_word"),
-        F.col("size").alias("other_end_word")))
+    return (rows.join(ids.where("copies > 1"), "body").where(~F.col("doc_id").eqNullSafe(F.col("least")))
+            .select("doc_id", "least", "text").mapInArrow(_sizes, "doc_id bigint, least bigint, size bigint")
+            .where(F.col("size") >= PASSAGE_WORDS)
+            .select("doc_id", nought.alias("first_word"), F.col("size").alias("end_word"),
+                    F.col("least").alias("other_id"), nought.alias("other_first_word"),
+                    F.col("size").alias("other_end_word")))
 
 
 def document_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -115,6 +115,25 @@ def test_equal_passages_are_found_among_texts_with_the_same_phrases(spark):
     assert found == {frozenset((2 * k, 2 * k + 1)) for k in range(6)}
 
 
+def test_nearly_equal_passages_are_found_among_texts_with_long_parts_of_them(spark):
+    rng = random.Random(13)
+    passages = [sentence(rng, 80).split() for _ in range(60)]
+
+    def changed(words):
+        place = rng.randrange(len(words))
+        return [*words[:place], sentence(rng, 1), *words[place + 1:]]
+
+    rows = [(2 * k + j, " ".join([sentence(rng, 40), *w, sentence(rng, 40)]))
+            for k, p in enumerate(passages) for j, w in enumerate((p, changed(p)))]
+    # Each part is too short to be a passage, and new words stand between parts.
+    for k, p in enumerate(passages):
+        for j in range(20):
+            cut = rng.randint(30, 45)
+            rows.append((1000 * (k + 1) + j, " ".join([*p[:cut], sentence(rng, 12), *p[cut:cut + 40], sentence(rng, 30)])))
+    found = {frozenset((r.doc_id, r.other_id)) for r in repeated_passages(documents(spark, rows)).collect()}
+    assert sum(frozenset((2 * k, 2 * k + 1)) in found for k in range(60)) >= 57
+
+
 def test_passages_of_odd_and_empty_tables(spark):
     docs, _ = odd_documents(spark)
     found = {(r.doc_id, r.other_id) for r in repeated_passages(docs).collect()}
