@@ -238,32 +238,31 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             body, first, other_first = r["body"], r["first"], r["other_first"]
             found = shared_stretches(own, other, width)
             rows += [(body, first + a, first + b + RUN - 1, r["other_body"], other_first + c,
-                      other_first + d + RUN - 1, None, None) for a, b, c, d in found]
+                      other_first + d + RUN - 1, None) for a, b, c, d in found]
             shifts = [s + first - other_first for s in r["shifts"]]
             for a, b, place in _ends(own, other, shifts):
-                key = int(mix((own[place:place + SPAN] * weights).sum(keepdims=True)).view(np.int64)[0])
-                alone = r["alone"] and not any(f[0] < b and a < f[1] for f in found)
-                rows.append((body, first + place, None, None, None, None, key, alone))
+                # Words of a passage just found need no other partner.
+                if not any(f[0] < b and a < f[1] for f in found):
+                    key = int(mix((own[place:place + SPAN] * weights).sum(keepdims=True)).view(np.int64)[0])
+                    rows.append((body, first + place, None, None, None, None, key))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 8, [pa.int64()] * 7 + [pa.bool_()])],
+            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, [pa.int64()] * 7)],
             ["body", "first_word", "end_word", "other_body", "other_first_word", "other_end_word",
-             "key", "alone"])
+             "key"])
 
 
 _FOUND = ("body bigint, first_word bigint, end_word bigint, other_body bigint, other_first_word bigint, "
-          "other_end_word bigint, key bigint, alone boolean")
+          "other_end_word bigint, key bigint")
 
 
 def _round(texts: DataFrame, keys: DataFrame, shelf: Shelf) -> DataFrame | None:
     """Compare the texts of each key with one of them; None if no key has several texts.
 
-    ``keys`` has (key, body, place, alone). ``alone`` marks texts that share no passage with the
-    texts they were compared with; keys without such a text are done.
+    ``keys`` has (key, body, place).
     """
     sources = (keys.groupBy("key")
-               .agg(F.min(F.struct(~F.col("alone"), "body", "place")).alias("s"),
-                    F.min("body").alias("least"), F.max("body").alias("most"))
-               .where("least != most and not s.col1")
+               .agg(F.min(F.struct("body", "place")).alias("s"), F.max("body").alias("most"))
+               .where("s.body != most")
                .select("key", F.col("s.body").alias("other_body"), F.col("s.place").alias("other_place")))
     # Ends are rounded, so that a text needs few different spans for all its partners.
     low = lambda c: F.greatest(F.lit(0), F.floor(F.min(c) / AROUND) - 1).cast("int") * AROUND
@@ -272,8 +271,7 @@ def _round(texts: DataFrame, keys: DataFrame, shelf: Shelf) -> DataFrame | None:
         keys.join(sources, "key").where("body != other_body").groupBy("body", "other_body")
         .agg(low("place").alias("first"), high("place").alias("end"),
              low("other_place").alias("other_first"), high("other_place").alias("other_end"),
-             F.collect_set(F.col("other_place") - F.col("place")).alias("shifts"),
-             F.max("alone").alias("alone")), "passage-pairs")
+             F.collect_set(F.col("other_place") - F.col("place")).alias("shifts")), "passage-pairs")
     if pairs.isEmpty():
         return None
     others = pairs.select(*[F.col(f"other_{c}").alias(c) for c in ("body", "first", "end")])
@@ -282,8 +280,9 @@ def _round(texts: DataFrame, keys: DataFrame, shelf: Shelf) -> DataFrame | None:
     spans = shelf.settle(texts.join(wanted, "body").mapInArrow(
         _spans, "body bigint, first int, end int, runs binary").dropDuplicates(["body", "first", "end"]), "spans")
     theirs = spans.select(*[F.col(c).alias(f"other_{c}") for c in ("body", "first", "end", "runs")])
-    return (pairs.join(spans, ["body", "first", "end"])
-            .join(theirs, ["other_body", "other_first", "other_end"]).mapInArrow(_compare, _FOUND))
+    # The second join deals the partners of one text over all tasks, which compare them.
+    return (pairs.join(theirs, ["other_body", "other_first", "other_end"])
+            .join(spans.hint("merge"), ["body", "first", "end"]).mapInArrow(_compare, _FOUND))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -302,25 +301,23 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = rows.select("body", "text")
     shelf, results = Shelf(), Shelf()
     keys = shelf.settle(texts.mapInArrow(_keys, "key bigint, body bigint, place int"),
-                        "passage-keys").withColumn("alone", F.lit(True))
+                        "passage-keys")
     rounds = []
     while (found := _round(texts, keys, shelf)) is not None:
         rounds.append(results.settle(found, "passages"))
         shelf.clear()
-        # A key counts again when it gains a text, with all texts that had it before.
-        ends = (reduce(DataFrame.unionByName, [r.withColumn("since", F.lit(k)) for k, r in enumerate(rounds)])
+        # A text has each key in one round only, so rounds come to an end.
+        keys = (reduce(DataFrame.unionByName, [r.withColumn("since", F.lit(k)) for k, r in enumerate(rounds)])
                 .where("key is not null").groupBy("key", "body")
-                .agg(F.min("first_word").cast("int").alias("place"), F.min("alone").alias("alone"),
-                     F.min("since").alias("since")))
-        gained = ends.where(F.col("since") == len(rounds) - 1).select("key").distinct()
-        keys = ends.drop("since").join(gained, "key", "left_semi")
+                .agg(F.min("first_word").cast("int").alias("place"), F.min("since").alias("since"))
+                .where(F.col("since") == len(rounds) - 1).drop("since"))
     places = ["doc_id", "first_word", "end_word", "other_id", "other_first_word", "other_end_word"]
     ids = rows.groupBy("body").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     copies = _copies(rows, ids)
     if not rounds:
         return copies.select(*places)
     named = ids.select("body", F.col("least").alias("doc_id"))
-    shared = (reduce(DataFrame.unionByName, rounds).where("key is null").drop("key", "alone").distinct()
+    shared = (reduce(DataFrame.unionByName, rounds).where("key is null").drop("key").distinct()
               .join(named, "body")
               .join(named.select(F.col("body").alias("other_body"), F.col("doc_id").alias("other_id")), "other_body"))
     return shared.select(*places).unionByName(copies.select(*places))
