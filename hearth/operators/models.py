@@ -8,16 +8,20 @@ scaler, classifier) that can be saved and loaded as one unit.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, MultilayerPerceptronClassifier,
                                        RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Correlation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED = 42
@@ -87,6 +91,35 @@ def nearest_groups(df: DataFrame, features: Sequence[str], groups: int, out: str
     return model.transform(df).drop("features", "scaled")
 
 
+class NoEstimate(ValueError):
+    """A regression has no unique finite estimate."""
+
+
+def adjusted_odds(df: DataFrame, terms: Mapping[str, Column], case: Column
+                  ) -> dict[str, tuple[float, float, float]]:
+    """Odds ratio of each term with its 95% limits, the other terms held equal.
+
+    They come from one logistic regression by maximum likelihood, with intercept and without
+    penalty. Raises NoEstimate when terms follow from each other or when they tell cases from
+    the rest without error, because coefficients are then arbitrary or grow without end.
+    """
+    data = df.select(case.cast("double").alias("label"),
+                     array_to_vector(F.array(*[c.cast("double") for c in terms.values()])).alias("features"))
+    kinds = [r.label for r in data.select("label").distinct().collect()]
+    if len(kinds) < 2:
+        raise NoEstimate("odds need both cases and others")
+    links = Correlation.corr(data, "features").first()[0].toArray()
+    if not np.linalg.eigvalsh(links)[0] > 1e-10:
+        raise NoEstimate(f"no unique estimate: some of the terms {list(terms)} follow from others")
+    # Steps double the right digits near the estimate, so a finite one is reached long before the last.
+    steps = 25
+    model = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=steps, tol=1e-9).fit(data)
+    if model.summary.numIterations >= steps:
+        raise NoEstimate("no finite estimate: some terms tell cases from the rest without error")
+    return {name: (math.exp(b), math.exp(b - 1.96 * s), math.exp(b + 1.96 * s))
+            for name, b, s in zip(terms, model.coefficients, model.summary.coefficientStandardErrors)}
+
+
 def with_label(df: DataFrame, label: str) -> DataFrame:
     """``label`` as the double column MLlib expects."""
     return df.withColumn("label", F.col(label).cast("double"))

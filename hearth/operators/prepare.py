@@ -154,7 +154,8 @@ def _python_value(text: str | None, dtype: str):
 
 def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
                     max_null_pct: float | None = None,
-                    columns: Sequence[str] | None = None) -> PreparationState:
+                    columns: Sequence[str] | None = None,
+                    needed: Sequence[str] | None = None) -> PreparationState:
     """Learn preparation state from ``df`` (curated labelled exams, one per key).
 
     ``df`` is read twice; give a stored table where it is costly to compute.
@@ -166,8 +167,8 @@ def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
     Drops candidate columns with 100 x NULLs > max_null_pct x rows, fills numbers with
     the lower median and text or booleans with the mode (ties to the lowest), codes the
     categories by frequency after filling and takes mean and sample deviation of the
-    filled measures. Raises PreparationError on an empty input or when a feature the
-    models need was dropped.
+    filled measures. Raises PreparationError on an empty input or when one of the ``needed``
+    columns was dropped: by default all features, as models need them.
     """
     pct = spec.max_null_pct if max_null_pct is None else max_null_pct
     dtypes = dict(df.dtypes)
@@ -189,7 +190,7 @@ def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
         for c in columns or ():
             if nulls[c] == rows:
                 raise PreparationError(f"column '{c}' has no value to fill gaps with")
-        for c in () if columns else spec.features:
+        for c in () if columns else spec.features if needed is None else needed:
             if c in dropped:
                 raise PreparationError(
                     f"column '{c}' is needed as a feature but is more than {pct:g}% NULL")
@@ -227,7 +228,7 @@ def fit_preparation(df: DataFrame, spec: ExamSpec = EXAMS,
                                  moments={}, dtypes=dtypes, spec=spec)
         filled = state.filled(data)
         aggs = []
-        measures = [c for c in spec.measures if c in cands]
+        measures = [c for c in spec.measures if c in kept]
         for c in measures:
             x = F.col(c).cast("double")
             aggs += [F.avg(x).alias(f"{c}_mean"), F.stddev_samp(x).alias(f"{c}_std")]

@@ -9,6 +9,7 @@ from hearth.functions.numeric import exact_percent
 from hearth.functions.timeparts import MICROS_PER_DAY, quarter_end_micros, quarter_name, utc_date
 from hearth.operators.amendments import amendment_history, label_as_of, normalised_amendments
 from hearth.operators.profile import grouped_quantiles
+from hearth.operators.survival import event_free_share
 from hearth.plans.loading import curated, curated_labelled
 from hearth.sources.sinks import stored
 from hearth.sources.tables import read_table
@@ -55,6 +56,21 @@ def severity_transitions(spark: SparkSession, base: str) -> DataFrame:
                          (F.col("value") / F.lit(float(MICROS_PER_DAY))).alias("median_days"))
 
 
+def disease_free_survival(spark: SparkSession, base: str) -> DataFrame:
+    """How long patients first found healthy stay free of disease, by sex.
+
+    Patients are followed from their first labelled exam to the first one that shows disease, or
+    else to their last one, and count as at risk until then."""
+    exams = curated_labelled(spark, base, ["exam_id", "patient_id", "exam_time", "sex", "num"])
+    at = F.unix_micros("exam_time")
+    patients = exams.groupBy("patient_id").agg(
+        F.min(F.struct(at.alias("at"), "exam_id", "num", "sex")).alias("first"),
+        F.min(F.when(F.col("num") > 0, at)).alias("ill"), F.max(at).alias("last")).where("first.num = 0")
+    days = F.floor((F.coalesce("ill", "last") - F.col("first.at")) / MICROS_PER_DAY).cast("int")
+    followed = patients.select(F.col("first.sex").alias("sex"), days.alias("day"), F.col("ill").isNotNull().alias("event"))
+    return event_free_share(followed, "sex").withColumnRenamed("event_free", "disease_free")
+
+
 def site_measurement_drift(spark: SparkSession, base: str) -> DataFrame:
     """Deciles of each reading per site and quarter, beside those of the whole registry."""
     exams = curated(spark, base, ["exam_id", "site_code", "exam_time", *EXAMS.measures])

@@ -371,3 +371,39 @@ def yearly_model_backtest(spark: SparkSession, base: str) -> DataFrame:
     tested = roc_auc(scores, "probability", "target", ["exam_year"])
     return found.join(tested, "exam_year").select("exam_year", "train_rows", F.col("n").alias("test_rows"),
                                                   "positives", "auc")
+
+
+#: What a patient's earlier exams say, beside the features of the exam at hand.
+HISTORY = ["earlier_exams", "earlier_ill_share", "last_num"]
+
+
+def healthy_exams(exams: DataFrame) -> DataFrame:
+    """Exams of grade 0 with what the patient's earlier ones say, and ``falls_ill``: whether the
+    next one shows disease, NULL if there is none. Every row of ``exams`` has a grade."""
+    in_order = Window.partitionBy("patient_id").orderBy("exam_time", "exam_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return exams.withColumns({
+        "falls_ill": F.lead("num").over(in_order) > 0,
+        "earlier_exams": F.count("*").over(earlier).cast("double"),
+        "earlier_ill_share": F.coalesce(F.avg((F.col("num") > 0).cast("double")).over(earlier), F.lit(0.0)),
+        "last_num": F.coalesce(F.lag("num").over(in_order), F.lit(0)).cast("double")}).where("num = 0")
+
+
+def early_detection_list(spark: SparkSession, base: str) -> DataFrame:
+    """The chance that a healthy patient's next labelled exam will show disease.
+
+    The model and its preparation learn from training patients' healthy exams whose next exam is
+    known, and are saved. Returns the test patients' such exams (role 'test') and every patient's
+    last exam if it was healthy (role 'current'). Only this exam and earlier ones are looked at."""
+    exams = curated_labelled(spark, base, ["exam_id", *FEATURES, "num", "patient_id", "exam_time"])
+    cases = keyed_split(stored(healthy_exams(exams), "healthy_exams"), "patient_id")
+    train = cases.where("split = 'train' and falls_ill is not null")
+    state = fit_preparation(train, EXAMS, columns=FEATURES)
+    keep = ("patient_id", "falls_ill", *HISTORY)
+    estimator = M.binary_estimators(len(FEATURES) + len(HISTORY))["logistic_regression"]
+    model = M.fit_pipeline(M.with_label(state.apply(train, keep), "falls_ill"), estimator, FEATURES + HISTORY, scale=True)
+    _save(spark, base, "early_detection", model, state)
+    judged = cases.where("falls_ill is null or split = 'test'").withColumn(
+        "role", F.when(F.col("falls_ill").isNull(), "current").otherwise("test"))
+    return M.binary_scores(model, state.apply(judged, (*keep, "role")),
+                           ["exam_id", "patient_id", "role", "falls_ill"]).drop("prediction")
