@@ -113,9 +113,12 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((place, key, text))
         new = np.r_[True, (np.diff(text[order]) != 0) | (key[order][1:] != key[order][:-1])][:len(order)]
         kept = np.sort(order[new | np.r_[new[1:], True][:len(order)]])
+        begins = np.zeros(len(key), bool)
+        begins[order[new]] = True
         yield pa.RecordBatch.from_arrays(
             [pa.array(key[kept].view(np.int64)), batch["body"].take(pa.array(text[kept])),
-             pa.array((place - bounds[text])[kept].astype(np.int32))], ["key", "body", "place"])
+             pa.array((place - bounds[text])[kept].astype(np.int32)), pa.array(begins[kept])],
+            ["key", "body", "place", "begins"])
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,25 +182,30 @@ def shared_stretches(own: np.ndarray, other: np.ndarray, width: int,
         begin = max(0, -band - 2 * DRIFT)
         part = own[begin:max(begin, min(len(own), len(other) - band))]
         place = _places(part, other, band + begin)
+        equal = np.zeros(len(part) + 1, np.int64)
+        np.cumsum(place >= 0, out=equal[1:])
+        steps = np.arange(len(equal))
         todo = [(0, len(part), percent)]
         while todo:
             low, high, share = todo.pop()
-            if high - low < width:
+            if high - low < width or 100 * (equal[high] - equal[low]) < share * width:
                 continue
             # The longest stretch in which at least this share of the runs is equal.
-            total = np.r_[0, np.cumsum(np.where(place[low:high] >= 0, 100, 0) - share)]
+            total = 100 * equal[low:high + 1] - share * steps[low:high + 1]
             least, most = np.minimum.accumulate(total), np.maximum.accumulate(total[::-1])[::-1]
             ends = np.searchsorted(-most, -least, "right") - 1
-            first = int(np.argmax(ends - np.arange(len(ends))))
+            first = int(np.argmax(ends - steps[:len(ends)]))
             end = int(ends[first])
+            if end - first < width:
+                continue  # and none with a larger share is longer
+            within = np.flatnonzero(place[low + first:low + end] >= 0)
+            first, end = low + first + int(within[0]), low + first + int(within[-1]) + 1
             if end - first >= width:
-                within = np.flatnonzero(place[low + first:low + end] >= 0)
-                first, end = low + first + int(within[0]), low + first + int(within[-1]) + 1
                 met = place[first:end][place[first:end] >= 0]
                 a, b = int(met.min()), int(met.max()) + 1
-                mine, theirs = np.unique(part[first:end]), np.unique(other[a:b])
-                shared = len(np.intersect1d(mine, theirs, assume_unique=True))
-                if end - first >= width and 100 * shared >= percent * (len(mine) + len(theirs) - shared):
+                mine, theirs = set(part[first:end].tolist()), set(other[a:b].tolist())
+                shared = len(mine & theirs)
+                if 100 * shared >= percent * (len(mine) + len(theirs) - shared):
                     out.append((begin + first, begin + end, a, b))
                     todo += [(low, first, percent), (end, high, percent)]
                     continue
@@ -258,12 +266,13 @@ _FOUND = ("body bigint, first_word bigint, end_word bigint, other_body bigint, o
 def _round(texts: DataFrame, keys: DataFrame, shelf: Shelf) -> DataFrame | None:
     """Compare the texts of each key with one of them; None if no key has several texts.
 
-    ``keys`` has (key, body, place).
+    ``keys`` has (key, body, place, begins), where ``begins`` marks a text's first place of a key.
     """
+    # Numbers of fixed width alone, so that Spark adds keys up by hash instead of sorting them.
     sources = (keys.groupBy("key")
-               .agg(F.min(F.struct("body", "place")).alias("s"), F.max("body").alias("most"))
-               .where("s.body != most")
-               .select("key", F.col("s.body").alias("other_body"), F.col("s.place").alias("other_place")))
+               .agg(F.min("body").alias("other_body"), F.max("body").alias("most"),
+                    F.expr("min_by(place, body) FILTER (WHERE begins)").alias("other_place"))
+               .where("other_body != most").drop("most"))
     # Ends are rounded, so that a text needs few different spans for all its partners.
     low = lambda c: F.greatest(F.lit(0), F.floor(F.min(c) / AROUND) - 1).cast("int") * AROUND
     high = lambda c: (F.floor(F.max(c) / AROUND) + 2).cast("int") * AROUND
@@ -300,7 +309,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                        text.alias("text"))
     texts = rows.select("body", "text")
     shelf, results = Shelf(), Shelf()
-    keys = shelf.settle(texts.mapInArrow(_keys, "key bigint, body bigint, place int"),
+    keys = shelf.settle(texts.mapInArrow(_keys, "key bigint, body bigint, place int, begins boolean"),
                         "passage-keys")
     rounds = []
     while (found := _round(texts, keys, shelf)) is not None:
@@ -310,7 +319,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         keys = (reduce(DataFrame.unionByName, [r.withColumn("since", F.lit(k)) for k, r in enumerate(rounds)])
                 .where("key is not null").groupBy("key", "body")
                 .agg(F.min("first_word").cast("int").alias("place"), F.min("since").alias("since"))
-                .where(F.col("since") == len(rounds) - 1).drop("since"))
+                .where(F.col("since") == len(rounds) - 1).drop("since").withColumn("begins", F.lit(True)))
     places = ["doc_id", "first_word", "end_word", "other_id", "other_first_word", "other_end_word"]
     ids = rows.groupBy("body").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     copies = _copies(rows, ids)
