@@ -81,7 +81,8 @@ def similar_fingerprints(prints: DataFrame, bits: int = 2) -> DataFrame:
                           .alias("places", "shared"))
     a, b = (lists.withColumnRenamed("fingerprint", name) for name in "ab")
     verified = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits)
-    return a.join(b, ["places", "shared"]).where(verified).select("a", "b")
+    # The lists are many times the table they come from, by whose size Spark would broadcast them.
+    return a.join(b.hint("merge"), ["places", "shared"]).where(verified).select("a", "b")
 
 
 def simhash_groups(docs: DataFrame, bits: int = 2) -> DataFrame:

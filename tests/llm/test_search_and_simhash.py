@@ -130,6 +130,12 @@ def test_pairs_of_fingerprints_equal_brute_force(spark):
                          if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= bits}
 
 
+def test_lists_of_fingerprints_are_never_broadcast(spark):
+    pairs = similar_fingerprints(spark.range(100).selectExpr("xxhash64(id) AS fingerprint"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_long_texts_are_read_in_slices(monkeypatch):
     text = sentence(random.Random(11), 500)
     whole = fingerprint(text)
