@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED = 42
+#: Rows that one task may hold while a model is fitted.
+TASK_ROWS = 500_000
 
 
 def assembler(features: Sequence[str], out: str = "features") -> VectorAssembler:
@@ -78,6 +80,18 @@ def fit_pipeline(train: DataFrame, estimator, features: Sequence[str], scale: bo
     return Pipeline(stages=stages).fit(train)
 
 
+def even_parts(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """Spread ``df`` of about ``rows`` rows evenly, so that no task holds more than ``TASK_ROWS``.
+
+    Fitting keeps its rows as objects many times as large as the files they come from, so file
+    sizes are a poor guide. All cores get equal work in each pass. A small table stays as it is.
+    """
+    if rows <= TASK_ROWS:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores * math.ceil(rows / (cores * TASK_ROWS)), key)
+
+
 def nearest_groups(df: DataFrame, features: Sequence[str], groups: int, out: str) -> DataFrame:
     """Add ``out``, the number of one of ``groups`` groups of rows that lie close together.
 

@@ -68,7 +68,7 @@ def split_data(spark: SparkSession, base: str) -> SplitData:
     test_raw = lab.where(F.col("split") == "test").drop("bucket", "split")
     unl_raw = cur.where(F.col("num").isNull())
     level = StorageLevel.MEMORY_AND_DISK
-    train = state.apply(train_raw).persist(level)
+    train = M.even_parts(state.apply(train_raw), "exam_id", state.rows).persist(level)
     test = state.apply(test_raw).persist(level)
     unlabelled = state.apply(unl_raw).persist(level)
     return SplitData(state, train, test, unlabelled)

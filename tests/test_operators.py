@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.bands import band
 from hearth.functions.numeric import exact_percent
-from hearth.operators import profile
+from hearth.operators import models, profile
 from hearth.operators.metrics import accuracy, risk_tiles, roc_auc, roc_curve
 from hearth.operators.ordered import grouped_running_totals, row_numbers, running_totals
 from hearth.operators.prepare import PreparationError, fit_preparation
@@ -229,3 +229,11 @@ def test_complete_and_pairwise_correlation_agree(spark):
             assert fast[key] is None, key
         else:
             assert fast[key] == pytest.approx(value, abs=1e-12), key
+
+
+def test_fitting_spreads_a_large_table_over_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(models, "TASK_ROWS", 100)
+    table = spark.range(5000, numPartitions=1)
+    sizes = [r["count"] for r in models.even_parts(table, "id", 5000).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 200
+    assert models.even_parts(table, "id", 100) is table
