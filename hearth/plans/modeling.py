@@ -330,8 +330,10 @@ def exam_risk_profiles(spark: SparkSession, base: str) -> DataFrame:
 
     Severity takes no part in the grouping."""
     exams = stored(prepared(spark, base), "prepared_exams")
+    exams = M.even_parts(exams, "exam_id", exams.count()).persist(StorageLevel.MEMORY_AND_DISK)
     grouped = stored(M.nearest_groups(exams, FEATURES, PROFILES, "group").select("exam_id", "group", "target"),
                      "exam_groups")
+    exams.unpersist()
     rates = grouped.groupBy("group").agg(F.avg("target").alias("rate"), F.count("*").alias("exams"),
                                          F.sum("target").alias("cases"))
     # One row for each profile.
