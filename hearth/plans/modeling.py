@@ -160,7 +160,9 @@ def _test_scores(spark, base, name, keep=()) -> DataFrame:
     ``keep`` names exam columns to carry along."""
     loaded = load_model(spark, base, name)
     if loaded is None:
-        _fit_and_score(spark, base, name)
+        scores = _fit_and_score(spark, base, name)
+        if not keep:
+            return scores
         loaded = load_model(spark, base, name)
     model, state = loaded
     lab = keyed_split(curated_labelled(spark, base, [*LABELLED_INPUT, *keep]), "exam_id")

@@ -223,3 +223,10 @@ def test_held_out_results_of_saved_models(spark, small_dir, exams):
     best = [r for r in grid if r.is_best]
     assert len(grid) == 6 and len(best) == 1 and best[0].mean_cv_auc == max(r.mean_cv_auc for r in grid)
     assert best[0].test_auc > 0.7 and all(r.test_auc is None for r in grid if not r.is_best)
+
+
+def test_scores_of_a_new_model_are_not_computed_again(spark, monkeypatch):
+    scores = spark.range(1)
+    monkeypatch.setattr(modeling, "load_model", lambda *_: None)
+    monkeypatch.setattr(modeling, "_fit_and_score", lambda *_: scores)
+    assert modeling._test_scores(spark, "exams", "logistic_regression") is scores
