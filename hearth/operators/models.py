@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,6 +25,8 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearth.operators.metrics import roc_auc
+
 SEED = 42
 #: Rows that one task may hold while a model is fitted.
 TASK_ROWS = 500_000
@@ -157,6 +160,22 @@ def multiclass_scores(model: PipelineModel, df: DataFrame, keep: Sequence[str])
                          F.element_at(probs, pred + 1).alias("confidence"))
 
 
+def held_out_areas(train: DataFrame, held: DataFrame, estimator, grid: Sequence[Mapping],
+                   features: Sequence[str]) -> list[float]:
+    """Area under the ROC curve over ``held`` of the model that each setting in ``grid`` gives.
+
+    Both tables have a ``label``. Features are scaled once, as ``train`` asks for, and the scores
+    of all models are ranked in one go.
+    """
+    scaling = Pipeline(stages=[assembler(features), unit_variance_scaler()]).fit(train)
+    train, held = (scaling.transform(df).select("scaled", "label") for df in (train, held))
+    scores = [binary_scores(estimator.fit(train, params), held, ["label"]).withColumn("candidate", F.lit(i))
+              for i, params in enumerate(grid)]
+    areas = roc_auc(reduce(DataFrame.unionByName, scores), "probability", "label", ["candidate"])
+    found = {r.candidate: r.auc for r in areas.collect()}
+    return [found[i] for i in range(len(grid))]
+
+
 def importances(model: PipelineModel, features: Sequence[str]) -> list:
     """(feature, importance) pairs from the tree ensemble at the end of a pipeline."""
     values = model.stages[-1].featureImportances.toArray()

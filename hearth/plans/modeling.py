@@ -14,8 +14,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -300,24 +299,17 @@ def cross_validated_model_selection(spark: SparkSession, base: str, folds: int =
     train = M.with_label(data.train, "target").withColumn(
         "fold", keyed_bucket("exam_id", 7, folds))
     lr = M.binary_estimators(len(FEATURES))["logistic_regression"]
-    from pyspark.ml import Pipeline
-    pipe = Pipeline(stages=[M.assembler(FEATURES), M.unit_variance_scaler(), lr])
     grid = (ParamGridBuilder().addGrid(lr.regParam, [0.0, 0.01, 0.1])
             .addGrid(lr.elasticNetParam, [0.0, 0.5]).build())
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
-                                              metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator,
-                        foldCol="fold", numFolds=folds, seed=42, parallelism=2)
-    fitted = cv.fit(train)
-    best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
-    scores = M.binary_scores(fitted.bestModel, data.test, ["target"])
+    areas = [M.held_out_areas(train.where(F.col("fold") != fold), train.where(F.col("fold") == fold),
+                              lr, grid, FEATURES) for fold in range(folds)]
+    means = [sum(area[i] for area in areas) / folds for i in range(len(grid))]
+    best = max(range(len(grid)), key=lambda i: means[i])
+    model = M.fit_pipeline(train, lr.copy(grid[best]), FEATURES, scale=True)
+    scores = M.binary_scores(model, data.test, ["target"])
     test_auc = roc_auc(scores, "probability", "target").collect()[0]["auc"]
-    rows = []
-    for i, params in enumerate(grid):
-        reg = params[lr.regParam]
-        enet = params[lr.elasticNetParam]
-        rows.append((i, float(reg), float(enet), float(fitted.avgMetrics[i]), i == best,
-                     test_auc if i == best else None))
+    rows = [(i, float(params[lr.regParam]), float(params[lr.elasticNetParam]), means[i], i == best,
+             test_auc if i == best else None) for i, params in enumerate(grid)]
     data.release()
     return spark.createDataFrame(
         rows, "candidate int, reg_param double, elastic_net_param double, "

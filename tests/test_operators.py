@@ -237,3 +237,14 @@ def test_fitting_spreads_a_large_table_over_bounded_tasks(spark, monkeypatch):
     sizes = [r["count"] for r in models.even_parts(table, "id", 5000).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 5000 and max(sizes) < 200
     assert models.even_parts(table, "id", 100) is table
+
+
+def test_held_out_areas_follow_the_grid(spark):
+    rows = [(float(i % 7), float(i % 5), float(i % 7 + i % 3 > 4)) for i in range(210)]
+    table = spark.createDataFrame(rows, "a double, b double, label double")
+    estimator = models.binary_estimators(2)["logistic_regression"]
+    grid = [{estimator.regParam: 0.0}, {estimator.regParam: 10.0, estimator.elasticNetParam: 1.0}]
+    fitted, constant = models.held_out_areas(table, table, estimator, grid, ["a", "b"])
+    plain = models.binary_scores(models.fit_pipeline(table, estimator, ["a", "b"], scale=True), table, ["label"])
+    assert fitted == pytest.approx(roc_auc(plain, "probability", "label").first().auc) and fitted > 0.8
+    assert constant == 0.5
