@@ -15,8 +15,7 @@ from functools import reduce
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
-                                       LogisticRegression, MultilayerPerceptronClassifier,
-                                       RandomForestClassifier)
+                                       LogisticRegression, RandomForestClassifier)
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -26,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.operators.metrics import roc_auc
+from hearth.operators.perceptron import BlockPerceptron
 
 SEED = 42
 #: Rows that one task may hold while a model is fitted.
@@ -52,7 +52,7 @@ def binary_estimators(n_features: int, features_col: str = "scaled", label: str
         "random_forest_binary": RandomForestClassifier(
             featuresCol=features_col, labelCol=label, numTrees=20, maxDepth=5, maxBins=32,
             impurity="gini", featureSubsetStrategy="auto", subsamplingRate=1.0, seed=SEED),
-        "multilayer_perceptron": MultilayerPerceptronClassifier(
+        "multilayer_perceptron": BlockPerceptron(
             featuresCol=features_col, labelCol=label, layers=[n_features, 10, 5, 2],
             maxIter=100, blockSize=128, solver="l-bfgs", seed=SEED),
         "gradient_boosted_trees": GBTClassifier(
